@@ -270,3 +270,135 @@ FROM year_star GROUP BY department, job
 HAVING count(*) FILTER (WHERE landed_at > {CUTOFF}) > 0
 """
 )
+
+RULE_FAILURE_COUNTS = _with(
+    """
+SELECT rule, failing_rows, total_rows FROM (
+  SELECT 'id_ok' AS rule, count(*) FILTER (WHERE NOT id_ok) AS failing_rows, count(*) AS total_rows FROM flags
+  UNION ALL SELECT 'name_ok', count(*) FILTER (WHERE NOT name_ok), count(*) FROM flags
+  UNION ALL SELECT 'datetime_ok', count(*) FILTER (WHERE NOT datetime_ok), count(*) FROM flags
+  UNION ALL SELECT 'not_future', count(*) FILTER (WHERE NOT not_future), count(*) FROM flags
+  UNION ALL SELECT 'department_present', count(*) FILTER (WHERE NOT department_present), count(*) FROM flags
+  UNION ALL SELECT 'job_present', count(*) FILTER (WHERE NOT job_present), count(*) FROM flags
+)
+"""
+)
+VALIDATION_BALANCE_CHECK = _with(
+    f"""
+SELECT source_table, input_rows, accepted_rows, rejected_rows,
+       accepted_rows + rejected_rows = input_rows AS balanced FROM (
+  SELECT 'hired_employees' AS source_table, count(*) AS input_rows,
+         count(*) FILTER (WHERE error_reason IS NULL) AS accepted_rows,
+         count(*) FILTER (WHERE error_reason IS NOT NULL) AS rejected_rows FROM reasoned
+  UNION ALL
+  SELECT 'departments', count(*), count(*) FILTER (WHERE error_reason IS NULL),
+         count(*) FILTER (WHERE error_reason IS NOT NULL) FROM ({_DEPT_CLASSIFIED})
+  UNION ALL
+  SELECT 'jobs', count(*), count(*) FILTER (WHERE error_reason IS NULL),
+         count(*) FILTER (WHERE error_reason IS NOT NULL) FROM ({_JOB_CLASSIFIED})
+)
+"""
+)
+REPORT_RECONCILIATION = _with(
+    """
+SELECT report_total, year_hires, above_average_total,
+       report_total = year_hires AND above_average_total <= year_hires AS consistent
+FROM (
+  SELECT
+    (SELECT count(*) FROM year_star) AS report_total,
+    (SELECT count(*) FROM year_star) AS year_hires,
+    (SELECT COALESCE(sum(hired), 0)::BIGINT FROM per_dept
+      WHERE hired > (SELECT avg(hired) FROM per_dept)) AS above_average_total
+)
+"""
+)
+REJECT_REASON_SUMMARY = _with(
+    f"""
+SELECT 'logs.hired_errors' AS log_table, error_reason, count(*) AS rejected_rows,
+       count(*)::DOUBLE / (SELECT count(*) FROM hired_employees) AS share
+FROM reasoned WHERE error_reason IS NOT NULL GROUP BY error_reason
+UNION ALL
+SELECT 'logs.departments_errors', error_reason, count(*),
+       count(*)::DOUBLE / (SELECT count(*) FROM departments)
+FROM ({_DEPT_CLASSIFIED}) WHERE error_reason IS NOT NULL GROUP BY error_reason
+UNION ALL
+SELECT 'logs.jobs_errors', error_reason, count(*),
+       count(*)::DOUBLE / (SELECT count(*) FROM jobs)
+FROM ({_JOB_CLASSIFIED}) WHERE error_reason IS NOT NULL GROUP BY error_reason
+"""
+)
+SOURCE_FILE_QUALITY_AUDIT = _with(
+    f"""
+SELECT source_file, max(landed_at) AS landed_at, count(*) AS total_rows,
+  count(DISTINCT line_number) AS distinct_lines,
+  count(*) FILTER (WHERE error_reason IS NULL) AS accepted_rows,
+  count(*) FILTER (WHERE error_reason = '{HIRE_INVALID}') AS basic_rejects,
+  count(*) FILTER (WHERE error_reason = '{DEPARTMENT_NOT_FOUND}') AS fk_department_rejects,
+  count(*) FILTER (WHERE error_reason = '{JOB_NOT_FOUND}') AS fk_job_rejects
+FROM reasoned GROUP BY source_file
+"""
+)
+UNKNOWN_KEY_FREQUENCY = _with(
+    f"""
+SELECT key_kind, key_value, count(*) AS hires FROM (
+  SELECT CASE WHEN error_reason = '{DEPARTMENT_NOT_FOUND}' THEN 'department_id' ELSE 'job_id' END AS key_kind,
+         CASE WHEN error_reason = '{DEPARTMENT_NOT_FOUND}' THEN department_id ELSE job_id END AS key_value
+  FROM reasoned WHERE error_reason IN ('{DEPARTMENT_NOT_FOUND}', '{JOB_NOT_FOUND}')
+) GROUP BY key_kind, key_value
+"""
+)
+DIMENSION_LABEL_COLLISIONS = _with(
+    """
+SELECT dimension, label, ids, CAST(len(ids) AS INTEGER) AS id_count FROM (
+  SELECT 'departments' AS dimension, label, list_sort(list(k)) AS ids FROM dept_acc GROUP BY label
+  UNION ALL
+  SELECT 'jobs', label, list_sort(list(k)) FROM job_acc GROUP BY label
+) WHERE len(ids) >= 2
+"""
+)
+EXACT_DUPLICATE_HIRE_ROWS = """
+SELECT id, name, datetime, department_id, job_id, source_file, line_number, landed_at,
+       count(*) AS copies
+FROM hired_employees
+GROUP BY ALL HAVING count(*) > 1
+"""
+REPEATED_HIRE_IDS = _with(
+    """
+SELECT id, count(*) AS rows,
+  count(DISTINCT (name, datetime, department_id, job_id)) AS versions,
+  min(datetime) AS first_datetime, max(datetime) AS last_datetime
+FROM silver GROUP BY id HAVING count(*) >= 2
+"""
+)
+DEDUPE_LANDED_HIRES = """
+SELECT DISTINCT source_file, line_number, id, name, datetime, department_id, job_id, landed_at
+FROM hired_employees
+"""
+LANDING_COMPLETENESS = """
+WITH files AS (
+  SELECT file_path, size_bytes FROM landing_files WHERE starts_with(file_path, 'landing/hired_employees/')
+), lines AS (
+  SELECT source_file, count(*) AS rows FROM hired_employees GROUP BY source_file
+)
+SELECT COALESCE(f.file_path, l.source_file) AS file_path,
+  CASE WHEN f.file_path IS NULL THEN 'unlisted'
+       WHEN COALESCE(l.rows, 0) > 0 THEN 'ingested'
+       WHEN f.size_bytes = 0 THEN 'empty'
+       ELSE 'missing_rows' END AS status,
+  COALESCE(l.rows, 0) AS rows, f.size_bytes
+FROM files f FULL OUTER JOIN lines l ON f.file_path = l.source_file
+"""
+LANDING_MANIFEST = """
+SELECT file_path, regexp_extract(file_path, '^landing/([^/]*)', 1) AS source, size_bytes,
+       modification_time, size_bytes = 0 AS empty
+FROM landing_files
+"""
+UPSERT_SILVER_HIRES = _with(
+    """
+SELECT id, name, datetime, department_id, job_id, source_file, line_number, landed_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY landed_at DESC, source_file DESC,
+                                line_number DESC) AS rn
+  FROM silver
+) WHERE rn = 1
+"""
+)
