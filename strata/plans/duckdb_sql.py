@@ -402,3 +402,40 @@ SELECT id, name, datetime, department_id, job_id, source_file, line_number, land
 ) WHERE rn = 1
 """
 )
+
+TABLE_OVERWRITE = "SELECT * FROM hired_employees"
+PARTITIONED_SILVER_WRITE = _with(
+    "SELECT id, name, datetime, department_id, job_id, CAST(year(datetime) AS INTEGER) AS year, "
+    "CAST(quarter(datetime) AS INTEGER) AS quarter FROM silver"
+)
+BACKUP_TABLES = """
+SELECT 'hired_employees' AS table_name, count(*) AS row_count FROM hired_employees
+UNION ALL SELECT 'departments', count(*) FROM departments
+UNION ALL SELECT 'jobs', count(*) FROM jobs
+"""
+SILVER_VALIDATION = _with(
+    f"""
+SELECT 'silver.hired_employees' AS table_name, count(*) AS row_count FROM silver
+UNION ALL SELECT 'silver.departments', count(*) FROM dept_acc
+UNION ALL SELECT 'silver.jobs', count(*) FROM job_acc
+UNION ALL SELECT 'logs.hired_errors', count(*) FROM reasoned WHERE error_reason IS NOT NULL
+UNION ALL SELECT 'logs.departments_errors', count(*) FROM ({_DEPT_CLASSIFIED}) WHERE error_reason IS NOT NULL
+UNION ALL SELECT 'logs.jobs_errors', count(*) FROM ({_JOB_CLASSIFIED}) WHERE error_reason IS NOT NULL
+"""
+)
+GOLD_REPORTS = _with(
+    """
+SELECT 'gold.report_hired_by_quarter' AS table_name, count(*) AS row_count
+FROM (SELECT DISTINCT department, job FROM year_star)
+UNION ALL
+SELECT 'gold.report_dept_hires_above_avg', count(*) FROM per_dept
+WHERE hired > (SELECT avg(hired) FROM per_dept)
+"""
+)
+INCREMENTAL_INGEST_NEW_FILES = """
+SELECT DISTINCT h.source_file, h.line_number, h.id, h.name, h.datetime, h.department_id, h.job_id,
+       h.landed_at
+FROM hired_employees h
+JOIN landing_files f ON f.file_path = h.source_file AND f.modification_time = h.landed_at
+WHERE starts_with(f.file_path, 'landing/hired_employees/') AND f.size_bytes > 0
+"""

@@ -96,6 +96,10 @@ class Dimension:
     def stats(self) -> KeyStats:
         return key_stats(self.table, self.spec.key)
 
+    def measure(self) -> KeyStats:
+        """Run the size check now (streams do it once, before the first batch)."""
+        return self.stats
+
     def checked(self) -> DataFrame:
         """The accepted table; raises if two accepted rows share a key."""
         if self.stats.repeated_keys:

@@ -380,3 +380,29 @@ def incremental_ingest_new_files(spark: SparkSession, base_dir: str) -> DataFram
         schema = lines.select("source_file", "line_number", *HIRE_TEXT_COLUMNS, "landed_at").schema
         return spark.createDataFrame([], schema)
     return ingested_lines(spark, root)
+
+
+def reconcile_published(
+    store: TableStore,
+    url: str,
+    properties: Mapping[str, str],
+    targets: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Per published table: gold rows, database rows and whether they hold the same rows.
+
+    Rows are compared as multisets over the report's columns with one
+    aggregation per table (see :func:`strata.operators.setops.multiset_difference`).
+    """
+    from strata.operators.setops import multiset_difference
+
+    spark = store.spark
+    targets = targets or {t: t.split(".")[1] for t in GOLD_TABLES}
+    rows = []
+    for table, target in targets.items():
+        gold = store.read(table)
+        published = jdbc.read_table(spark, url, target, properties).select(*gold.columns)
+        differing = multiset_difference(gold, published).isEmpty()
+        rows.append((target, gold.count(), published.count(), differing))
+    return spark.createDataFrame(
+        rows, "table_name string, gold_rows bigint, database_rows bigint, matches boolean"
+    )
