@@ -60,6 +60,40 @@ def key_stats(dim: DataFrame, key: str) -> KeyStats:
     return KeyStats(int(row["rows"]), int(row["keys"]), int(row["repeated"]), row["first_repeated"])
 
 
+def key_stats_by(dims: dict[str, DataFrame], key: str) -> dict[str, KeyStats]:
+    """:func:`key_stats` of several dimensions (same key column) in one job."""
+    tagged = None
+    for name, dim in dims.items():
+        part = dim.select(F.lit(name).alias("_dim"), F.col(key))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    per_key = tagged.groupBy("_dim", key).agg(F.count(F.lit(1)).alias("n"))
+    rows = per_key.groupBy("_dim").agg(
+        F.sum("n").alias("rows"),
+        F.count(F.lit(1)).alias("keys"),
+        F.count(F.when(F.col("n") > 1, F.lit(1))).alias("repeated"),
+        F.min(F.when(F.col("n") > 1, F.col(key))).alias("first_repeated"),
+    ).collect()
+    found = {
+        r["_dim"]: KeyStats(int(r["rows"]), int(r["keys"]), int(r["repeated"]), r["first_repeated"])
+        for r in rows
+    }
+    return {name: found.get(name, KeyStats(0, 0, 0, None)) for name in dims}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a small input over all cores before CPU-heavy row work.
+
+    A large input already arrives in more splits than the cluster has
+    cores and is returned unchanged (no shuffle).  A small one, such as a
+    single Parquet row group, would otherwise be validated by one task;
+    a round-robin repartition lets every core take a share.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def require_unique_keys(dim: DataFrame, key: str, dimension: str) -> KeyStats:
     """Raise :class:`RepeatedKeyError` naming a key if any key repeats."""
     stats = key_stats(dim, key)

@@ -36,7 +36,15 @@ from strata.functions.rules import (
     present,
 )
 from strata.operators.classify import first_failure, split
-from strata.operators.lookup import KeyStats, distinct_keys, key_stats, lookup, require_unique_keys
+from strata.operators.lookup import (
+    KeyStats,
+    distinct_keys,
+    key_stats,
+    key_stats_by,
+    lookup,
+    require_unique_keys,
+    spread,
+)
 from strata.sources.given import read_table
 
 # Reject reasons written to the logs.  They are output data that downstream
@@ -91,10 +99,13 @@ class Dimension:
         self.table = accepted.select(
             int_value(spec.key).alias(spec.key), F.col(spec.label)
         )
+        self._stats: KeyStats | None = None
 
-    @cached_property
+    @property
     def stats(self) -> KeyStats:
-        return key_stats(self.table, self.spec.key)
+        if self._stats is None:
+            self._stats = key_stats(self.table, self.spec.key)
+        return self._stats
 
     def measure(self) -> KeyStats:
         """Run the size check now (streams do it once, before the first batch)."""
@@ -119,31 +130,55 @@ class HiringInputs:
     @classmethod
     def read(cls, spark: SparkSession, base_dir: str) -> "HiringInputs":
         return cls(
-            read_table(spark, base_dir, "hired_employees"),
+            spread(read_table(spark, base_dir, "hired_employees")),
             read_table(spark, base_dir, "departments"),
             read_table(spark, base_dir, "jobs"),
         )
 
     @cached_property
     def departments(self) -> Dimension:
-        return Dimension(self.departments_raw, DEPARTMENTS)
+        return self._measured()[0]
 
     @cached_property
     def jobs(self) -> Dimension:
-        return Dimension(self.jobs_raw, JOBS)
+        return self._measured()[1]
+
+    @cached_property
+    def _dimensions(self) -> tuple[Dimension, Dimension]:
+        return Dimension(self.departments_raw, DEPARTMENTS), Dimension(self.jobs_raw, JOBS)
+
+    def _measured(self) -> tuple[Dimension, Dimension]:
+        """Both dimensions, their size checks run together in one small job."""
+        departments, jobs = self._dimensions
+        if departments._stats is None or jobs._stats is None:
+            both = key_stats_by(
+                {
+                    DEPARTMENTS.name: departments.table.select(F.col(DEPARTMENTS.key).alias("k")),
+                    JOBS.name: jobs.table.select(F.col(JOBS.key).alias("k")),
+                },
+                "k",
+            )
+            departments._stats, jobs._stats = both[DEPARTMENTS.name], both[JOBS.name]
+        return departments, jobs
 
 
 def hire_rule_flags(hires: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Adds the typed id and time and one never-NULL flag per row rule."""
-    ts = parse_hire_time("datetime")
-    return hires.withColumns(
+    """Adds the typed id and time and one never-NULL flag per row rule.
+
+    The typed id and time are computed in a projection of their own, and
+    the flags refer to those columns, so each text is parsed once per row
+    (the optimizer keeps a non-trivial expression that is used several times
+    in its own projection instead of copying it into each use).
+    """
+    typed = hires.withColumns(
+        {"hire_id": int_value("id"), "hire_time": parse_hire_time("datetime")}
+    )
+    return typed.withColumns(
         {
-            "hire_id": int_value("id"),
-            "hire_time": ts,
-            "id_ok": is_int("id"),
+            "id_ok": F.col("hire_id").isNotNull(),
             "name_ok": name_ok("name"),
-            "datetime_ok": ts.isNotNull(),
-            "not_future": at_or_before(ts, as_of),
+            "datetime_ok": F.col("hire_time").isNotNull(),
+            "not_future": at_or_before("hire_time", as_of),
             "department_present": present("department_id"),
             "job_present": present("job_id"),
         }

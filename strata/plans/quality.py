@@ -295,8 +295,16 @@ def sample_rejects_for_review(
     seed: int = 7,
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Up to ``n`` rejected hire rows per reason, drawn uniformly without replacement."""
-    inputs = HiringInputs.read(spark, base_dir)
+    """Up to ``n`` rejected hire rows per reason, drawn uniformly without replacement.
+
+    The hires are read without re-spreading, so the random keys follow the
+    scan's own, repeatable partitioning and a seed always gives the same sample.
+    """
+    inputs = HiringInputs(
+        read_table(spark, base_dir, "hired_employees"),
+        read_table(spark, base_dir, "departments"),
+        read_table(spark, base_dir, "jobs"),
+    )
     log = reject_rows(classify_hires(inputs.hires, inputs.departments, inputs.jobs, as_of))
     return sample_per_group(log, "error_reason", n, seed)
 

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from strata.functions.calendar import (
     UTC,
     hire_text_may_fall_in_year,
-    in_year,
     utc_date,
     utc_month_start,
     utc_quarter,
@@ -67,7 +66,9 @@ def labelled_hires(
     classified = classify_hires(hires, inputs.departments, inputs.jobs, as_of, with_labels=True)
     clean = classified.where(F.col("error_reason").isNull())
     if year is not None:
-        clean = clean.where(in_year("hire_time", year))
+        # One reference to the parsed time: the optimizer moves this test
+        # next to the scan, and a range would parse the text twice there.
+        clean = clean.where(utc_year("hire_time") == F.lit(year))
     return clean.select(
         F.col("hire_id").alias("id"),
         "name",

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from strata.functions.calendar import in_year, utc_date, utc_quarter
+from strata.functions.calendar import utc_date, utc_quarter, utc_year
 from strata.operators.reports import QUARTERS, above_mean
 from strata.plans.hiring import (
     DEFAULT_AS_OF,
@@ -196,7 +196,7 @@ def quarterly_report_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keep the quarterly report at ``path`` current; replaced after each batch."""
-    clean = _clean_labelled(rows, inputs, as_of).where(in_year("hire_time", year))
+    clean = _clean_labelled(rows, inputs, as_of).where(utc_year("hire_time") == F.lit(year))
     q = utc_quarter("hire_time")
     report = clean.groupBy("department", "job").agg(
         *[F.count_if(q == i + 1).alias(name) for i, name in enumerate(QUARTERS)]
@@ -221,7 +221,7 @@ def above_average_stream(
     taken over that small table and the report replaced, so departments may
     enter and leave it.
     """
-    clean = _clean_labelled(rows, inputs, as_of).where(in_year("hire_time", year))
+    clean = _clean_labelled(rows, inputs, as_of).where(utc_year("hire_time") == F.lit(year))
     counts = clean.groupBy(
         F.col("department_key").alias("id"), "department"
     ).agg(F.count(F.lit(1)).alias("hired"))
