@@ -146,13 +146,16 @@ def upsert_table(store: TableStore, table: str, updates: DataFrame, key: str = "
     """
     spark = store.spark
     store.create_layers([table.split(".", 1)[0]])
-    current = None
-    if spark.catalog.tableExists(table):
-        location = spark.sql(f"DESCRIBE FORMATTED {table}").where("col_name = 'Location'").first()
-        current = spark.read.format(store.fmt).load(location["data_type"])
+    exists = spark.catalog.tableExists(table)
+    current = spark.table(table) if exists else None
     merged = merge_latest(current, updates, key)
     version = f"{store.location(table)}/v-{uuid.uuid4().hex[:12]}"
-    merged.write.format(store.fmt).mode("overwrite").option("path", version).saveAsTable(table)
+    merged.write.format(store.fmt).save(version)
+    if exists:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.catalog.createTable(table, path=version, source=store.fmt)
     return spark.table(table)
 
 
