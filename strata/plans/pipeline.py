@@ -194,12 +194,10 @@ def ingest_new_files(
     candidates = listing.where(
         F.col("file_path").startswith(prefix) & (F.col("size_bytes") > 0)
     ).select("file_path", "modification_time")
+    done = None
     if files.has_match(spark, f"{runs}/*/files"):
         done = spark.read.parquet(f"{runs}/*/files")
         candidates = candidates.join(done, ["file_path", "modification_time"], "left_anti")
-        ingested = spark.read.parquet(f"{runs}/*/data").select("source_file", "line_number")
-    else:
-        ingested = None
     candidates = candidates.distinct()
     stats = key_stats(candidates.select("file_path"), "file_path")
     if stats.rows == 0:
@@ -211,8 +209,19 @@ def ingest_new_files(
         F.col("landed_at") == F.col("_mtime")
     ).drop("_file", "_mtime")
     new_lines = new_lines.dropDuplicates(["source_file", "line_number"])
-    if ingested is not None:
-        new_lines = new_lines.join(ingested, ["source_file", "line_number"], "left_anti")
+    if done is not None:
+        # A path delivered again with a new modification time may repeat
+        # lines already landed.  Only then are the landed keys of those
+        # paths read and subtracted; the usual run reads no landed data.
+        redelivered = candidates.select("file_path").join(
+            done.select("file_path").distinct(), "file_path", "left_semi"
+        )
+        if not redelivered.isEmpty():
+            landed = spark.read.parquet(f"{runs}/*/data").select("source_file", "line_number")
+            landed = landed.join(
+                redelivered.withColumnRenamed("file_path", "source_file"), "source_file", "left_semi"
+            )
+            new_lines = new_lines.join(landed, ["source_file", "line_number"], "left_anti")
     stage = f"{root}/_staging/{uuid.uuid4().hex}"
     new_lines.select(
         "source_file", "line_number", *HIRE_TEXT_COLUMNS, "landed_at"
@@ -269,7 +278,10 @@ def run_migration(
     )
     write_silver(store, bronze, as_of)
     write_gold(store, year)
-    require_consistent(reconciliation(stored_star(store, year)).first())
+    stored = reconciliation(
+        stored_star(store, year), store.read(GOLD_QUARTERLY), store.read(GOLD_ABOVE_AVERAGE)
+    )
+    require_consistent(stored.first())
     snapshots.backup_tables({t: (lambda t=t: store.read(t)) for t in GOLD_TABLES}, backup_base)
     publish_reports(store, url, properties)
     return table_counts(spark, [*BRONZE_TABLES, *SILVER_TABLES, *LOG_TABLES, *GOLD_TABLES])

@@ -100,14 +100,23 @@ def validation_balance_check(
     return spark.createDataFrame(rows, df.schema)
 
 
-def reconciliation(star_year: DataFrame) -> DataFrame:
-    """Report total, year hires and above-average total as one row of scalars."""
-    report = quarterly_report(star_year)
+def reconciliation(
+    star_year: DataFrame,
+    report: DataFrame | None = None,
+    above: DataFrame | None = None,
+) -> DataFrame:
+    """Report total, year hires and above-average total as one row of scalars.
+
+    ``report`` and ``above`` default to the reports computed from
+    ``star_year``; a pipeline passes the stored gold tables instead, so the
+    gate checks what will be published.
+    """
+    report = quarterly_report(star_year) if report is None else report
     report_total = report.agg(
         F.coalesce(F.sum(sum((F.col(q) for q in QUARTERS), F.lit(0))), F.lit(0)).cast("bigint")
     ).scalar()
     year_hires = star_year.agg(F.count(F.lit(1))).scalar()
-    above = departments_above_mean(department_counts(star_year))
+    above = departments_above_mean(department_counts(star_year)) if above is None else above
     above_total = above.agg(F.coalesce(F.sum("hired"), F.lit(0)).cast("bigint")).scalar()
     spark = star_year.sparkSession
     one = spark.range(1).select(
