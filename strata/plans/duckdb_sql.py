@@ -439,3 +439,32 @@ FROM hired_employees h
 JOIN landing_files f ON f.file_path = h.source_file AND f.modification_time = h.landed_at
 WHERE starts_with(f.file_path, 'landing/hired_employees/') AND f.size_bytes > 0
 """
+
+HIRE_TIME_ZONE_USAGE = f"""
+SELECT source_file,
+  CASE WHEN datetime IS NULL THEN 'missing'
+       WHEN {_time('datetime')} IS NULL THEN 'invalid'
+       WHEN length(datetime) = 19 THEN 'none'
+       ELSE substr(datetime, 20) END AS zone_form,
+  count(*) AS rows
+FROM hired_employees GROUP BY 1, 2
+"""
+
+
+def _impact(table: str, key: str, label: str, classified: str, reason: str) -> str:
+    match_rej = f"COALESCE(CAST({_int(key)} AS VARCHAR), {key})"
+    return f"""
+SELECT '{table}' AS dimension, r.{key} AS key, r.{label} AS label,
+       COALESCE(o.n, 0) AS orphaned_hires
+FROM (SELECT DISTINCT {key}, {label}, {match_rej} AS m FROM ({classified}) WHERE error_reason IS NOT NULL) r
+LEFT JOIN (
+  SELECT {match_rej} AS m, count(*) AS n FROM reasoned WHERE error_reason = '{reason}' GROUP BY 1
+) o ON o.m = r.m
+"""
+
+
+DIMENSION_REJECT_IMPACT = _with(
+    _impact("departments", "department_id", "department", _DEPT_CLASSIFIED, DEPARTMENT_NOT_FOUND)
+    + " UNION ALL "
+    + _impact("jobs", "job_id", "job", _JOB_CLASSIFIED, JOB_NOT_FOUND)
+)

@@ -34,6 +34,7 @@ from strata.plans.hiring import (
     silver_hires,
 )
 from strata.plans.reports import departments_above_mean, department_counts, labelled_hires, quarterly_report
+from strata.functions.rules import int_value, parse_hire_time
 from strata.sources.given import read_table
 
 HIRES_PREFIX = "landing/hired_employees/"
@@ -317,3 +318,73 @@ def sample_rejects_for_review(
     log = reject_rows(classify_hires(inputs.hires, inputs.departments, inputs.jobs, as_of))
     return sample_per_group(log, "error_reason", n, seed)
 
+
+
+def hire_time_zone_usage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hire time texts per delivery file and zone form.
+
+    ``zone_form`` is 'missing' (NULL), 'invalid' (not a readable time),
+    'none' (no zone: read as UTC), 'Z', or the offset text such as '+02:00'.
+    A file whose times carry offsets was produced in another time zone,
+    which matters when its quarter boundaries are checked by hand.
+    """
+    hires = read_table(spark, base_dir, "hired_employees")
+    text = F.col("datetime")
+    zone = F.substring(text, 20, 6)
+    form = (
+        F.when(text.isNull(), F.lit("missing"))
+        .when(parse_hire_time(text).isNull(), F.lit("invalid"))
+        .when(zone == "", F.lit("none"))
+        .otherwise(zone)
+    )
+    return hires.groupBy("source_file", form.alias("zone_form")).agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+
+
+def dimension_reject_impact(
+    spark: SparkSession, base_dir: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Per distinct rejected dimension row, the rule-passing hires left without a match.
+
+    A hire is counted against a rejected row when its key fails the check of
+    that dimension and names the same key: the same integer value when both
+    texts are integers, otherwise the same text.  Orphans are counted per
+    key first, so only one small row per distinct key meets the rejected
+    rows in the join.
+    """
+    inputs = HiringInputs.read(spark, base_dir)
+    classified = classify_hires(inputs.hires, inputs.departments, inputs.jobs, as_of)
+    frames = []
+    for spec, reason, raw in (
+        (DEPARTMENTS, DEPARTMENT_NOT_FOUND, inputs.departments_raw),
+        (JOBS, JOB_NOT_FOUND, inputs.jobs_raw),
+    ):
+        orphans = (
+            classified.where(F.col("error_reason") == reason)
+            .groupBy(_match_key(spec.key).alias("_match"))
+            .agg(F.count(F.lit(1)).alias("orphaned_hires"))
+        )
+        rejected = (
+            classify_dimension(raw, spec)
+            .where(F.col("error_reason").isNotNull())
+            .select(
+                F.lit(spec.name).alias("dimension"),
+                F.col(spec.key).alias("key"),
+                F.col(spec.label).alias("label"),
+            )
+            .distinct()
+            .withColumn("_match", _match_key("key"))
+        )
+        joined = rejected.join(orphans, "_match", "left").select(
+            "dimension",
+            "key",
+            "label",
+            F.coalesce(F.col("orphaned_hires"), F.lit(0)).cast("bigint").alias("orphaned_hires"),
+        )
+        frames.append(joined)
+    return union_all(frames)
+
+
+def _match_key(c: str):
+    return F.coalesce(int_value(c).cast("string"), F.col(c))

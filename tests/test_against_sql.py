@@ -50,6 +50,8 @@ JOBS = {
     "repeated_hire_ids": quality.repeated_hire_ids,
     "dedupe_landed_hires": quality.dedupe_landed_hires,
     "landing_completeness": quality.landing_completeness,
+    "hire_time_zone_usage": quality.hire_time_zone_usage,
+    "dimension_reject_impact": quality.dimension_reject_impact,
     "landing_manifest": pipeline.landing_manifest,
     "upsert_silver_hires": pipeline.upsert_silver_hires,
     "table_overwrite": pipeline.table_overwrite,

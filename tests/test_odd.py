@@ -27,6 +27,8 @@ KEY_FREE = {
     "exact_duplicate_hire_rows": quality.exact_duplicate_hire_rows,
     "dedupe_landed_hires": quality.dedupe_landed_hires,
     "landing_completeness": quality.landing_completeness,
+    "hire_time_zone_usage": quality.hire_time_zone_usage,
+    "dimension_reject_impact": quality.dimension_reject_impact,
     "landing_manifest": pipeline.landing_manifest,
 }
 
