@@ -137,25 +137,56 @@ def merge_latest(
     return best.select(key, *[F.col(f"_best.{c}").alias(c) for c in rows.columns if c != key])
 
 
-def upsert_table(store: TableStore, table: str, updates: DataFrame, key: str = "id") -> DataFrame:
+# Keys per partition of a merged table.  Hire ids are issued in landing
+# order, so one delivery touches few ranges and a merge rewrites only those.
+KEY_RANGE_WIDTH = 1 << 20
+KEY_RANGE = "key_range"
+
+
+def upsert_table(
+    store: TableStore,
+    table: str,
+    updates: DataFrame,
+    key: str = "id",
+    range_width: int = KEY_RANGE_WIDTH,
+) -> DataFrame:
     """Merge ``updates`` into ``table`` by key and return the new contents.
 
-    Each merge writes a new version folder and repoints the table to it, so
-    a reader never sees a half-written table and a failed merge leaves the
-    previous version in place.
+    The table is partitioned by ``key_range = floor(key / range_width)``.  A
+    merge reads only the partitions its updates touch (partition pruning),
+    merges them with :func:`merge_latest`, writes them into a new version
+    folder and points those partitions at it; untouched partitions are
+    neither read nor rewritten.  Each partition switches in one catalog
+    step, so a reader never sees a half-written partition, and merging the
+    same updates again changes nothing.
     """
     spark = store.spark
     store.create_layers([table.split(".", 1)[0]])
+    updates = updates.withColumn(KEY_RANGE, F.floor(F.col(key) / range_width).cast("bigint"))
+    # The distinct ranges are few: at most 2**32 / range_width values.
+    touched = [r[0] for r in updates.select(KEY_RANGE).distinct().collect()]
     exists = spark.catalog.tableExists(table)
-    current = spark.table(table) if exists else None
+    if not touched:
+        return spark.table(table) if exists else updates
+    current = spark.table(table).where(F.col(KEY_RANGE).isin(touched)) if exists else None
     merged = merge_latest(current, updates, key)
+    merged = merged.select(*[c for c in merged.columns if c != KEY_RANGE], KEY_RANGE)
     version = f"{store.location(table)}/v-{uuid.uuid4().hex[:12]}"
-    merged.write.format(store.fmt).save(version)
-    if exists:
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
-        spark.catalog.refreshTable(table)
+    merged.write.format(store.fmt).partitionBy(KEY_RANGE).save(version)
+    if not exists:
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in merged.schema)
+        spark.sql(
+            f"CREATE TABLE {table} ({columns}) USING {store.fmt} "
+            f"PARTITIONED BY ({KEY_RANGE}) LOCATION '{version}'"
+        )
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
     else:
-        spark.catalog.createTable(table, path=version, source=store.fmt)
+        for value in touched:
+            part = f"PARTITION ({KEY_RANGE}={value})"
+            folder = f"{version}/{KEY_RANGE}={value}"
+            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {part} LOCATION '{folder}'")
+            spark.sql(f"ALTER TABLE {table} {part} SET LOCATION '{folder}'")
+        spark.catalog.refreshTable(table)
     return spark.table(table)
 
 
@@ -359,7 +390,8 @@ def upsert_silver_hires(
     """Current record per hire id: the latest landed accepted row wins."""
     store = TableStore(spark, run_dir(spark, "current-hires"))
     candidates = accepted_candidates(HiringInputs.read(spark, base_dir), as_of)
-    return upsert_table(store, "silver.hired_employees_current", candidates)
+    current = upsert_table(store, "silver.hired_employees_current", candidates)
+    return current.drop(KEY_RANGE)
 
 
 def landing_manifest(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -134,6 +134,28 @@ def test_merge_by_file_equals_merge_all_at_once(spark, scratch_dir):
     all_at_once = pipeline.merge_latest(None, updates)
     store = TableStore(spark, scratch_dir)
     for f in ("f1", "f2", "f3", "f2"):
-        current = pipeline.upsert_table(store, "silver.current", updates.where(F.col("source_file") == f))
-    assert same_multiset(current, all_at_once)
+        current = pipeline.upsert_table(
+            store, "silver.current", updates.where(F.col("source_file") == f), range_width=2
+        )
+    current = current.drop(pipeline.KEY_RANGE)
+    assert same_multiset(current, all_at_once.select(*current.columns))
     assert {r["id"]: r["name"] for r in current.collect()} == {1: "b", 2: "d", 3: "e"}
+
+
+def test_merge_rewrites_only_touched_ranges(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    cols = "id int, name string, source_file string, line_number bigint, landed_at timestamp"
+    first = spark.createDataFrame([(1, "a", "f1", 2, None), (10, "b", "f1", 3, None)], cols)
+    pipeline.upsert_table(store, "silver.ranged", first, range_width=4)
+    before = {r["partition"]: r for r in spark.sql("SHOW PARTITIONS silver.ranged").collect()}
+
+    def location(value):
+        described = spark.sql(f"DESCRIBE FORMATTED silver.ranged PARTITION (key_range={value})")
+        return described.where("col_name = 'Location'").first()["data_type"]
+
+    untouched = location(2)
+    second = spark.createDataFrame([(2, "c", "f2", 2, None)], cols)
+    merged = pipeline.upsert_table(store, "silver.ranged", second, range_width=4)
+    assert location(2) == untouched
+    assert sorted(r["id"] for r in merged.collect()) == [1, 2, 10]
+    assert set(before) == {"key_range=0", "key_range=2"}
