@@ -34,7 +34,7 @@ from strata.plans.quality import reconciliation, require_consistent
 from strata.plans.reports import department_counts, departments_above_mean, quarterly_report
 from strata.session import run_dir
 from strata.sources import files, jdbc, snapshots
-from strata.sources.csv import read_csv_text
+from strata.sources.csv import read_csv_text, rename_column
 from strata.sources.given import read_table
 from strata.sources.tables import TableStore, table_counts
 
@@ -64,7 +64,7 @@ def land_bronze(
     """
     spark = store.spark
     hires = read_csv_text(spark, hires_csv, HIRE_CSV_HEADER, header=True)
-    store.write(hires.withColumnsRenamed({"Name": "name"}), "bronze.hired_employees")
+    store.write(rename_column(hires, "Name", "name"), "bronze.hired_employees")
     store.write(
         read_csv_text(spark, departments_csv, ("department_id", "department"), header=False),
         "bronze.departments",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from strata.plans import duckdb_sql, hiring, pipeline, quality, reports
+from strata.plans import duckdb_sql, gold_sql, hiring, pipeline, quality, reports
 from tests.compare import diff, duck
 
 JOBS = {
@@ -63,6 +63,12 @@ JOBS = {
 }
 
 
+SQL_TEXT_JOBS = {
+    "hires_by_quarter": gold_sql.hires_by_quarter_sql,
+    "departments_above_average": gold_sql.departments_above_average_sql,
+}
+
+
 @pytest.fixture(scope="module")
 def con(sf001):
     return duck(sf001)
@@ -79,3 +85,18 @@ def test_report_order(spark, sf001):
     assert keys == sorted(keys)
     above = reports.departments_above_average(spark, sf001).collect()
     assert [(-r["hired"], r["id"]) for r in above] == sorted((-r["hired"], r["id"]) for r in above)
+
+
+@pytest.mark.parametrize("name", sorted(SQL_TEXT_JOBS))
+def test_sql_text_reports_match(spark, sf001, con, name):
+    assert diff(SQL_TEXT_JOBS[name](spark, sf001), con, getattr(duckdb_sql, name.upper())) == ""
+
+
+def test_sql_text_report_ignores_session_time_zone(spark, sf001):
+    expected = gold_sql.hires_by_quarter_sql(spark, sf001).collect()
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        assert gold_sql.hires_by_quarter_sql(spark, sf001).collect() == expected
+        assert reports.hires_by_quarter(spark, sf001).collect() == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
