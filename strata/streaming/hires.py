@@ -14,11 +14,16 @@ and writes through a sink that survives restarts from its checkpoint:
   report table after each batch.
 
 ``as_of`` is fixed when a job is built, never read from the clock per batch.
+Stateful jobs take ``state_partitions``: the number of state-store
+partitions, fixed in the checkpoint at the first start.  Adaptive execution
+does not resize streams, so size it for the state (one row per report cell
+or per department and day) and the per-batch input, not for a batch job.
 """
 
 from __future__ import annotations
 
 import re
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +63,32 @@ HIRE_CSV_HEADER = ("id", "Name", "datetime", "department_id", "job_id")
 _MAX_FILE_AGE = "36500d"
 
 _ALLOW_MULTIPLE = "spark.sql.streaming.statefulOperator.allowMultiple"
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+@contextmanager
+def _starting_with(spark: SparkSession, settings: dict[str, str]):
+    """Session settings in force while a query starts, restored afterwards.
+
+    A streaming query keeps a copy of the session settings it started with
+    (and stores its state partition count in the checkpoint), so the
+    session's own values can be put back at once.
+    """
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+def _state_settings(state_partitions: int | None) -> dict[str, str]:
+    return {} if state_partitions is None else {_SHUFFLE_PARTITIONS: str(state_partitions)}
 
 
 def read_hire_rows(
@@ -167,6 +198,7 @@ def _running_report(
     checkpoint: str,
     finish,
     available_now: bool,
+    state_partitions: int | None,
 ) -> StreamingQuery:
     def write(batch: DataFrame, batch_id: int) -> None:
         finish(batch).write.mode("overwrite").parquet(path)
@@ -178,7 +210,8 @@ def _running_report(
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with _starting_with(report.sparkSession, _state_settings(state_partitions)):
+        return writer.start()
 
 
 def _clean_labelled(rows: DataFrame, inputs: HiringInputs, as_of: datetime) -> DataFrame:
@@ -194,6 +227,7 @@ def quarterly_report_stream(
     year: int = DEFAULT_YEAR,
     as_of: datetime = DEFAULT_AS_OF,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep the quarterly report at ``path`` current; replaced after each batch."""
     clean = _clean_labelled(rows, inputs, as_of).where(utc_year("hire_time") == F.lit(year))
@@ -202,7 +236,12 @@ def quarterly_report_stream(
         *[F.count_if(q == i + 1).alias(name) for i, name in enumerate(QUARTERS)]
     )
     return _running_report(
-        report, path, checkpoint, lambda b: b.orderBy("department", "job"), available_now
+        report,
+        path,
+        checkpoint,
+        lambda b: b.orderBy("department", "job"),
+        available_now,
+        state_partitions,
     )
 
 
@@ -214,6 +253,7 @@ def above_average_stream(
     year: int = DEFAULT_YEAR,
     as_of: datetime = DEFAULT_AS_OF,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep the above-average departments report current as rows arrive.
 
@@ -229,7 +269,7 @@ def above_average_stream(
     def finish(batch: DataFrame) -> DataFrame:
         return above_mean(batch, "hired").orderBy(F.desc("hired"), F.asc("id"))
 
-    return _running_report(counts, path, checkpoint, finish, available_now)
+    return _running_report(counts, path, checkpoint, finish, available_now, state_partitions)
 
 
 def reject_counts_stream(
@@ -239,6 +279,7 @@ def reject_counts_stream(
     checkpoint: str,
     as_of: datetime = DEFAULT_AS_OF,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Running count of rejected hire rows per reason."""
     classified = classify_hires(rows, inputs.departments, inputs.jobs, as_of)
@@ -247,7 +288,9 @@ def reject_counts_stream(
         .groupBy("error_reason")
         .agg(F.count(F.lit(1)).alias("rejected_rows"))
     )
-    return _running_report(counts, path, checkpoint, lambda b: b, available_now)
+    return _running_report(
+        counts, path, checkpoint, lambda b: b, available_now, state_partitions
+    )
 
 
 def daily_hires_stream(
@@ -258,6 +301,7 @@ def daily_hires_stream(
     delay: str = "7 days",
     as_of: datetime = DEFAULT_AS_OF,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Clean hires per department and UTC day; rows behind the watermark are dropped.
 
@@ -290,18 +334,10 @@ def daily_hires_stream(
     # With several stateful operators allowed, Spark filters late rows with
     # the previous batch's watermark.  This job has one stateful operator,
     # so the single-operator mode applies the watermark in force when the
-    # batch starts, as documented above.  The query keeps the setting it
-    # started with; the session's own value is put back afterwards.
-    spark = rows.sparkSession
-    previous = spark.conf.get(_ALLOW_MULTIPLE, None)
-    spark.conf.set(_ALLOW_MULTIPLE, "false")
-    try:
+    # batch starts, as documented above.
+    settings = {_ALLOW_MULTIPLE: "false", **_state_settings(state_partitions)}
+    with _starting_with(rows.sparkSession, settings):
         return writer.start()
-    finally:
-        if previous is None:
-            spark.conf.unset(_ALLOW_MULTIPLE)
-        else:
-            spark.conf.set(_ALLOW_MULTIPLE, previous)
 
 
 def read_daily_hires(spark: SparkSession, path: str) -> DataFrame:
