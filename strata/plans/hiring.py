@@ -422,8 +422,13 @@ def rejects_by_difference(
     the distinct unclean rows: one aggregation with map-side de-duplication
     instead of an anti join of the table with itself.
     """
-    hires = read_table(spark, base_dir, "hired_employees").select(*HIRE_TEXT_COLUMNS)
-    unclean = hires.where(~difference_clean_condition(as_of)).distinct()
+    return difference_rejects(read_table(spark, base_dir, "hired_employees"), as_of)
+
+
+def difference_rejects(hires: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Distinct hire rows (five text columns) failing the three checks, as invalid records."""
+    texts = hires.select(*HIRE_TEXT_COLUMNS)
+    unclean = texts.where(~difference_clean_condition(as_of)).distinct()
     return unclean.withColumn("error_reason", F.lit(INVALID_RECORD))
 
 
