@@ -165,7 +165,7 @@ def upsert_table(
     updates = updates.withColumn(KEY_RANGE, F.floor(F.col(key) / range_width).cast("bigint"))
     # The distinct ranges are few: at most 2**32 / range_width values.
     touched = [r[0] for r in updates.select(KEY_RANGE).distinct().collect()]
-    exists = spark.catalog.tableExists(table)
+    exists = _owned_by(store, table)
     if not touched:
         return spark.table(table) if exists else updates
     current = spark.table(table).where(F.col(KEY_RANGE).isin(touched)) if exists else None
@@ -190,6 +190,24 @@ def upsert_table(
     return spark.table(table)
 
 
+def _owned_by(store: TableStore, table: str) -> bool:
+    """True when ``table`` exists and is stored under this store's location.
+
+    Catalog names are shared by the whole session; a table of the same name
+    kept by another store is unregistered (its files stay) instead of being
+    merged into.
+    """
+    spark = store.spark
+    if not spark.catalog.tableExists(table):
+        return False
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()
+    location = described["data_type"] if described else ""
+    if store.location(table).split(":", 1)[-1] in location:
+        return True
+    spark.sql(f"DROP TABLE {table}")
+    return False
+
+
 def accepted_candidates(inputs: HiringInputs, as_of: datetime) -> DataFrame:
     """Accepted hire rows with their landing columns, for the current-record table."""
     classified = classify_hires(inputs.hires, inputs.departments, inputs.jobs, as_of)

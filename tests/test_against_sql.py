@@ -100,3 +100,8 @@ def test_sql_text_report_ignores_session_time_zone(spark, sf001):
         assert reports.hires_by_quarter(spark, sf001).collect() == expected
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_merge_job_starts_fresh_for_other_input(spark, sf0001, sf001, con):
+    pipeline.upsert_silver_hires(spark, sf0001)
+    assert diff(pipeline.upsert_silver_hires(spark, sf001), con, duckdb_sql.UPSERT_SILVER_HIRES) == ""
