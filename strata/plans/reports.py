@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from strata.functions.calendar import (
     UTC,
     hire_text_may_fall_in_year,
-    utc_date,
     utc_month_start,
     utc_quarter,
     utc_year,
@@ -39,8 +38,6 @@ from strata.plans.hiring import (
     classify_hires,
 )
 
-STAR_COLUMNS = ("id", "name", "datetime", "department_id", "department", "job_id", "job")
-
 # Default landing cutoff for the "report as it stood" comparison.
 DEFAULT_CUTOFF = datetime(2022, 1, 31, tzinfo=UTC)
 
@@ -324,7 +321,3 @@ def approx_hire_time_quantiles(
         F.col("_q")[2].alias("q75"),
     )
 
-
-def hire_days(star: DataFrame) -> DataFrame:
-    """UTC calendar day of each hire, for daily counts."""
-    return star.withColumn("day", utc_date("datetime"))
