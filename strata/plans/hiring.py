@@ -100,6 +100,7 @@ class Dimension:
             int_value(spec.key).alias(spec.key), F.col(spec.label)
         )
         self._stats: KeyStats | None = None
+        self._keys: DataFrame | None = None
 
     @property
     def stats(self) -> KeyStats:
@@ -107,10 +108,6 @@ class Dimension:
             self._stats = key_stats(self.table, self.spec.key)
         return self._stats
 
-    def measure(self) -> KeyStats:
-        """Run the size check now (streams do it once, before the first batch)."""
-        return self.stats
-
     def checked(self) -> DataFrame:
         """The accepted table; raises if two accepted rows share a key."""
         if self.stats.repeated_keys:
@@ -118,7 +115,20 @@ class Dimension:
         return self.table
 
     def keys(self) -> DataFrame:
-        return distinct_keys(self.table, self.spec.key)
+        return self._keys if self._keys is not None else distinct_keys(self.table, self.spec.key)
+
+    def pin(self) -> "Dimension":
+        """Keep the accepted rows and their distinct keys in memory.
+
+        For long-running streams: every micro-batch then joins against the
+        cached dimension instead of reading and validating it again.  The
+        size check runs first, so only a dimension already proven small
+        enough to broadcast is cached.
+        """
+        if self.stats.broadcastable:
+            self.table = self.table.cache()
+            self._keys = distinct_keys(self.table, self.spec.key).cache()
+        return self
 
 
 @dataclass

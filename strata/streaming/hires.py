@@ -169,9 +169,7 @@ def validate_stream(
 
     ``inputs.hires`` is ignored; the dimensions are read whole once.
     """
-    departments, jobs = inputs.departments, inputs.jobs
-    departments.measure()
-    jobs.measure()
+    departments, jobs = inputs.departments.pin(), inputs.jobs.pin()
 
     def write(batch: DataFrame, batch_id: int) -> None:
         classified = classify_hires(batch, departments, jobs, as_of).persist()
@@ -215,7 +213,9 @@ def _running_report(
 
 
 def _clean_labelled(rows: DataFrame, inputs: HiringInputs, as_of: datetime) -> DataFrame:
-    classified = classify_hires(rows, inputs.departments, inputs.jobs, as_of, with_labels=True)
+    classified = classify_hires(
+        rows, inputs.departments.pin(), inputs.jobs.pin(), as_of, with_labels=True
+    )
     return classified.where(F.col("error_reason").isNull())
 
 
@@ -282,7 +282,7 @@ def reject_counts_stream(
     state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Running count of rejected hire rows per reason."""
-    classified = classify_hires(rows, inputs.departments, inputs.jobs, as_of)
+    classified = classify_hires(rows, inputs.departments.pin(), inputs.jobs.pin(), as_of)
     counts = (
         classified.where(F.col("error_reason").isNotNull())
         .groupBy("error_reason")
@@ -310,7 +310,7 @@ def daily_hires_stream(
     written per batch (replacing that batch's partition); the current count
     of a day is its row from the latest batch, see :func:`read_daily_hires`.
     """
-    classified = classify_hires(rows, inputs.departments, inputs.jobs, as_of)
+    classified = classify_hires(rows, inputs.departments.pin(), inputs.jobs.pin(), as_of)
     clean = classified.where(F.col("error_reason").isNull()).select(
         F.col("department_key").alias("department_id"), "hire_time"
     )
