@@ -62,6 +62,15 @@ def test_publish_twice_replaces_rows(spark):
     assert multiset_difference(df, back).count() == 0
 
 
+def test_partitioned_database_read(spark):
+    url = "jdbc:derby:memory:strata_partitioned_read;create=true"
+    df = spark.range(1000).selectExpr("CAST(id AS INT) AS id", "CAST(id % 7 AS STRING) AS v")
+    jdbc.publish(df, url, "wide", DERBY)
+    back = jdbc.read_table(spark, url, "wide", DERBY, partition_column="id", bounds=(100, 800), num_partitions=4)
+    assert back.rdd.getNumPartitions() == 4
+    assert multiset_difference(df, back).count() == 0
+
+
 def test_database_backup_and_refill(spark, scratch_dir):
     url = "jdbc:derby:memory:strata_refill_test;create=true"
     df = spark.createDataFrame([(1, "x"), (1, "x")], "id int, department string")
@@ -71,6 +80,13 @@ def test_database_backup_and_refill(spark, scratch_dir):
     assert jdbc.read_table(spark, url, "t1", DERBY).count() == 2
 
 
+def test_csv_without_line_breaks_can_be_read_split(spark, scratch_dir):
+    df = spark.createDataFrame([(str(i), f"Name {i}") for i in range(50)], "id string, name string")
+    write_csv(df, f"{scratch_dir}/plain.csv", header=True)
+    back = read_csv_text(spark, f"{scratch_dir}/plain.csv", ("id", "name"), header=True, multiline=False)
+    assert multiset_difference(df, back).count() == 0
+
+
 def test_csv_round_trip_keeps_text(spark, scratch_dir):
     # Made-up awkward names: quotes, commas, line breaks, surrounding spaces.
     rows = [("1", ' Ann "A", Lee \n'), ("2", " "), ("3", None), ("4", "")]
