@@ -405,6 +405,7 @@ def foreign_key_matches(
 def classified_hires(
     spark: SparkSession, base_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
+    """Every raw hire row with its rule flags, matched keys and reject reason."""
     inp = HiringInputs.read(spark, base_dir)
     return classify_hires(inp.hires, inp.departments, inp.jobs, as_of)
 
