@@ -105,3 +105,14 @@ def test_sql_text_report_ignores_session_time_zone(spark, sf001):
 def test_merge_job_starts_fresh_for_other_input(spark, sf0001, sf001, con):
     pipeline.upsert_silver_hires(spark, sf0001)
     assert diff(pipeline.upsert_silver_hires(spark, sf001), con, duckdb_sql.UPSERT_SILVER_HIRES) == ""
+
+
+def test_partitioned_year_read_prunes_and_equals_year_rows(spark, sf001):
+    from strata.operators.setops import same_multiset
+
+    stored = pipeline.partitioned_silver_write(spark, sf001)
+    year = stored.where("year = 2021")
+    plan = year._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year" in plan and "(year#" in plan
+    cols = ["id", "name", "datetime", "department_id", "job_id", "quarter"]
+    assert same_multiset(year.select(*cols), reports.hires_in_year(spark, sf001).select(*cols))
