@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 # Java regular expression a hire name must match: one or more ASCII letters or
 # spaces.  Java's `$` also matches before one final line break, so a name
-# ending in a newline passes, as it does in the original validation.
+# ending in a newline passes; the rule keeps that on purpose.
 NAME_PATTERN = "^[A-Za-z ]+$"
 
-# The hire time layout the original validation parses (no zone part).
+# The hire time layout without a zone part.
 HIRE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 
 # Whole-text shape of an accepted hire time: the layout above, optionally

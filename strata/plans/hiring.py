@@ -48,7 +48,7 @@ from strata.operators.lookup import (
 from strata.sources.given import read_table
 
 # Reject reasons written to the logs.  They are output data that downstream
-# reviews filter on, so the texts stay exactly as the original job wrote them.
+# reviews filter on, so these exact texts must not change between versions.
 DEPARTMENT_INVALID = "Error in departments validation: invalid department_id or department"
 JOB_INVALID = "Error in jobs validation: invalid job_id or job"
 HIRE_INVALID = "Error in hired validation: invalid id, name, datetime, department_id or job_id"
@@ -253,7 +253,7 @@ def silver_rows(classified: DataFrame) -> DataFrame:
 
 
 def reject_rows(classified: DataFrame) -> DataFrame:
-    """Rejected hires as given, with the parsed time and the original text."""
+    """Rejected hires as given, with the parsed time and the raw time text."""
     return classified.where(F.col("error_reason").isNotNull()).select(
         "id",
         "name",
@@ -418,7 +418,7 @@ def silver_hires(spark: SparkSession, base_dir: str, as_of: datetime = DEFAULT_A
 def hire_reject_log(
     spark: SparkSession, base_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Every rejected hire row once, with its first reason and original time text."""
+    """Every rejected hire row once, with its first reason and raw time text."""
     return reject_rows(classified_hires(spark, base_dir, as_of))
 
 

@@ -89,7 +89,7 @@ def test_year_prefilter_keeps_offset_neighbours(spark):
 
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.one_of(st.integers(-(2**33), 2**33).map(str), st.text(max_size=6)), min_size=1, max_size=20))
-def test_int_value_matches_reference_rule(spark, texts):
+def test_int_value_matches_plain_python_rule(spark, texts):
     import re
 
     def expected(t):
