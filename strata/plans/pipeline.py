@@ -177,7 +177,8 @@ def upsert_table(
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in merged.schema)
         spark.sql(
             f"CREATE TABLE {table} ({columns}) USING {store.fmt} "
-            f"PARTITIONED BY ({KEY_RANGE}) LOCATION '{version}'"
+            f"PARTITIONED BY ({KEY_RANGE}) LOCATION '{version}' "
+            f"TBLPROPERTIES ('{STORE_PROPERTY}' = '{store.root}')"
         )
         spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
     else:
@@ -190,20 +191,25 @@ def upsert_table(
     return spark.table(table)
 
 
+STORE_PROPERTY = "strata.store"
+
+
 def _owned_by(store: TableStore, table: str) -> bool:
-    """True when ``table`` exists and is stored under this store's location.
+    """True when ``table`` exists and was created by this store.
 
-    Catalog names are shared by the whole session; a table of the same name
-    kept by another store is unregistered (its files stay) instead of being
-    merged into.
+    Catalog names are shared by the whole session.  A table of the same
+    name made by another store is external, so unregistering it leaves its
+    files in place; any other table is refused rather than touched.
     """
     spark = store.spark
     if not spark.catalog.tableExists(table):
         return False
-    described = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()
-    location = described["data_type"] if described else ""
-    if store.location(table).split(":", 1)[-1] in location:
+    props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+    owner = props.get(STORE_PROPERTY)
+    if owner == store.root:
         return True
+    if owner is None:
+        raise ValueError(f"{table} exists and was not made by a table store; use another name")
     spark.sql(f"DROP TABLE {table}")
     return False
 

@@ -175,3 +175,13 @@ def test_merge_rewrites_only_touched_ranges(spark, scratch_dir):
     assert location(2) == untouched
     assert sorted(r["id"] for r in merged.collect()) == [1, 2, 10]
     assert set(before) == {"key_range=0", "key_range=2"}
+
+
+def test_merge_refuses_a_table_it_did_not_make(spark, scratch_dir):
+    spark.createDataFrame([(1, "kept")], "id int, v string").write.saveAsTable("default.someone_elses")
+    store = TableStore(spark, scratch_dir)
+    updates = spark.createDataFrame([(1, "x", "f", 1, None)], "id int, v string, source_file string, line_number bigint, landed_at timestamp")
+    with pytest.raises(ValueError, match="someone_elses"):
+        pipeline.upsert_table(store, "default.someone_elses", updates)
+    assert spark.table("default.someone_elses").collect()[0]["v"] == "kept"
+    spark.sql("DROP TABLE default.someone_elses")
