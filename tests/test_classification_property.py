@@ -1,4 +1,7 @@
-"""Spark's classification against a plain-Python statement of the rules, on random rows."""
+"""Spark's classification against a plain-Python statement of the rules, on random rows.
+
+The dimensions and generated hire rows are made up for the test.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Edge cases of validation, each on a few hand-made rows."""
+"""Edge cases of validation, each on a few hand-made rows.
+
+Every name, id, time and key below is made up for the test.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Generic operators on small hand-made tables."""
+"""Generic operators on small hand-made tables (all values made up for the tests)."""
 
 from __future__ import annotations
 

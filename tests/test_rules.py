@@ -1,4 +1,4 @@
-"""Column rules on small hand-made values, including odd ones."""
+"""Column rules on small hand-made values, including odd ones (all made up for the tests)."""
 
 from __future__ import annotations
 

@@ -1,4 +1,8 @@
-"""Tables, snapshots, the database sink, merges and incremental landing."""
+"""Tables, snapshots, the database sink, merges and incremental landing.
+
+All rows, file names and database names are made up for the tests; the
+databases are in-memory Derby databases inside the test JVM.
+"""
 
 from __future__ import annotations
 
