@@ -33,8 +33,9 @@ from strata.plans.hiring import (
     reject_rows,
     silver_hires,
 )
-from strata.plans.reports import departments_above_mean, department_counts, labelled_hires, quarterly_report
+from strata.functions.calendar import utc_quarter
 from strata.functions.rules import int_value, parse_hire_time
+from strata.plans.reports import departments_above_mean, labelled_hires
 from strata.sources.given import read_table
 
 HIRES_PREFIX = "landing/hired_employees/"
@@ -106,30 +107,56 @@ def reconciliation(
     report: DataFrame | None = None,
     above: DataFrame | None = None,
 ) -> DataFrame:
-    """Report total, year hires and above-average total as one row of scalars.
-
-    ``report`` and ``above`` default to the reports computed from
-    ``star_year``; a pipeline passes the stored gold tables instead, so the
-    gate checks what will be published.
+    """Report total, year hires and above-average total as one row.
+
+    All three come from one small aggregate of the year's hires per
+    (department, job, quarter) cell.  That aggregate is bounded by the
+    dimensions (label pairs times four quarters), so it is cached while the
+    three totals are taken from it and the hires are read once; lost cache
+    blocks are recomputed from lineage.  ``report`` and ``above`` default to
+    reports built from those cells; a pipeline passes the stored gold tables
+    instead, so the gate checks what will be published.
     """
-    report = quarterly_report(star_year) if report is None else report
+    cells = (
+        star_year.groupBy(
+            "department_id", "department", "job", utc_quarter("datetime").alias("quarter")
+        )
+        .agg(F.count(F.lit(1)).alias("n"))
+        .cache()
+    )
+    try:
+        return _totals(star_year.sparkSession, cells, report, above)
+    finally:
+        cells.unpersist()
+
+
+def _totals(spark, cells: DataFrame, report: DataFrame | None, above: DataFrame | None) -> DataFrame:
+    if report is None:
+        report = cells.groupBy("department", "job").agg(
+            *[F.sum(F.when(F.col("quarter") == i + 1, F.col("n")).otherwise(0)).alias(q)
+              for i, q in enumerate(QUARTERS)]
+        )
+    if above is None:
+        per_department = cells.groupBy(F.col("department_id").alias("id"), "department").agg(
+            F.sum("n").alias("hired")
+        )
+        above = departments_above_mean(per_department)
     report_total = report.agg(
         F.coalesce(F.sum(sum((F.col(q) for q in QUARTERS), F.lit(0))), F.lit(0)).cast("bigint")
     ).scalar()
-    year_hires = star_year.agg(F.count(F.lit(1))).scalar()
-    above = departments_above_mean(department_counts(star_year)) if above is None else above
+    year_hires = cells.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint")).scalar()
     above_total = above.agg(F.coalesce(F.sum("hired"), F.lit(0)).cast("bigint")).scalar()
-    spark = star_year.sparkSession
     one = spark.range(1).select(
         report_total.alias("report_total"),
         year_hires.alias("year_hires"),
         above_total.alias("above_average_total"),
     )
-    return one.withColumn(
+    one = one.withColumn(
         "consistent",
         (F.col("report_total") == F.col("year_hires"))
         & (F.col("above_average_total") <= F.col("year_hires")),
     )
+    return spark.createDataFrame(one.collect(), one.schema)
 
 
 def require_consistent(row) -> None:
