@@ -88,8 +88,14 @@ def spread(df: DataFrame) -> DataFrame:
     single Parquet row group, would otherwise be validated by one task;
     a round-robin repartition lets every core take a share.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the scan's splits (such as
+        # Spark Connect) keep the input as it is.
+        return df
+    if splits >= cores:
         return df
     return df.repartition(cores)
 

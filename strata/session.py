@@ -44,11 +44,16 @@ def shared_dir(spark: SparkSession) -> str:
     made and set as the checkpoint folder.  On a cluster an unset folder is
     an error: a machine-local folder would not survive an executor loss.
     """
-    sc = spark.sparkContext
-    configured = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    configured = (sc.getCheckpointDir() if sc else None) or spark.conf.get(
+        "spark.checkpoint.dir", None
+    )
     if configured:
         return configured.rstrip("/")
-    if not sc.master.startswith("local"):
+    if sc is None or not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     folder = tempfile.mkdtemp(prefix="strata-")
     sc.setCheckpointDir(folder)
