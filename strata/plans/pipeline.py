@@ -376,11 +376,16 @@ def table_overwrite(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def partitioned_silver_write(
-    spark: SparkSession, base_dir: str, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, base_dir: str, as_of: datetime = DEFAULT_AS_OF, rebalance: bool = False
 ) -> DataFrame:
     """Store clean hires partitioned by UTC year and quarter, then read them back.
 
     A later read with ``year = 2021`` touches only that year's folders.
+    Each task writes the quarters it sees; deliveries land in time order, so
+    most tasks see one quarter.  ``rebalance`` adds Spark's rebalance step
+    (a shuffle in which adaptive execution splits large year/quarter groups
+    and merges small ones) for fewer, evenly sized files at the cost of
+    moving every row once.
     """
     store = TableStore(spark, run_dir(spark, "partitioned-silver"))
     inputs = HiringInputs.read(spark, base_dir)
@@ -388,6 +393,8 @@ def partitioned_silver_write(
     tagged = silver.withColumns(
         {"year": utc_year("datetime"), "quarter": utc_quarter("datetime")}
     )
+    if rebalance:
+        tagged = tagged.hint("rebalance", "year", "quarter")
     store.write(tagged, "silver.hired_employees_by_quarter", partition_by=("year", "quarter"))
     return store.read("silver.hired_employees_by_quarter").select(
         "id", "name", "datetime", "department_id", "job_id", "year", "quarter"

@@ -116,3 +116,12 @@ def test_partitioned_year_read_prunes_and_equals_year_rows(spark, sf001):
     assert "PartitionFilters: [isnotnull(year" in plan and "(year#" in plan
     cols = ["id", "name", "datetime", "department_id", "job_id", "quarter"]
     assert same_multiset(year.select(*cols), reports.hires_in_year(spark, sf001).select(*cols))
+
+
+def test_rebalanced_partitioned_write_keeps_every_row(spark, sf0001):
+    from strata.operators.setops import same_multiset
+
+    plain = pipeline.partitioned_silver_write(spark, sf0001)
+    rows = plain.collect()
+    balanced = pipeline.partitioned_silver_write(spark, sf0001, rebalance=True)
+    assert same_multiset(balanced, spark.createDataFrame(rows, plain.schema))
