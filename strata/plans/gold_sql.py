@@ -5,7 +5,11 @@ tables, and the statements give the same rows as the DataFrame versions in
 :mod:`strata.plans.reports`.  Calendar fields go through the UTC date, and the
 year is a half-open timestamp range given in epoch seconds, so neither
 depends on the session time zone; on stored silver tables the range is
-pushed into the Parquet scan.
+pushed into the Parquet scan.  The joins in SQL text are planned by Spark
+from its own size estimates (broadcast below
+``spark.sql.autoBroadcastJoinThreshold``, otherwise a shuffle join with
+adaptive skew handling); the DataFrame reports check dimension sizes
+explicitly instead.
 """
 
 from __future__ import annotations
