@@ -81,7 +81,16 @@ def _with_possible_neighbour(prints: DataFrame, max_distance: int) -> DataFrame:
     keys = F.lit(masks)
     keyed = prints.select("print", F.explode(F.transform(keys, lambda m: F.xxhash64(m, F.col("print").bitwiseAND(m)))).alias("key"))
     shared = keyed.groupBy("key").count().where("count > 1").select("key")
-    return keyed.join(shared, "key").select("print").distinct()
+    return keyed.hint("merge").join(shared, "key").select("print").distinct()
+
+
+def _spread(prints: DataFrame) -> DataFrame:
+    """One fingerprint becomes many rows, so a few megabytes need all cores.
+
+    For the same reason the joins that follow are told not to broadcast: Spark
+    judges both sides by the size they have before they grow.
+    """
+    return prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "print")
 
 
 def _points(prints: DataFrame, max_distance: int, near: bool) -> DataFrame:
@@ -110,12 +119,13 @@ def near_groups(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFram
     allowed.  Fingerprints are linked if they differ in ``max_distance`` bits
     or fewer; ``component`` is the lowest fingerprint that links lead to.
     """
-    prints = stored(_with_possible_neighbour(prints.select("print").distinct(), max_distance), "prints")
+    distinct = _spread(prints.select("print").distinct())
+    prints = _spread(stored(_with_possible_neighbour(distinct, max_distance), "prints"))
     near = _points(prints, max_distance, near=True)
     centres = near.groupBy("point").agg(F.min("print").alias("centre"))
-    links = near.join(centres, "point")
+    links = near.hint("merge").join(centres, "point")
     if max_distance % 2:
-        links = links.union(_points(prints, max_distance, near=False).join(centres, "point"))
+        links = links.union(_points(prints, max_distance, near=False).hint("merge").join(centres, "point"))
     close = F.bit_count(F.col("print").bitwiseXOR(F.col("centre"))) <= max_distance
     found = components(links.where(close).select(F.col("print").alias("a"), F.col("centre").alias("b")))
     return found.select(F.col("node").alias("print"), "component")
