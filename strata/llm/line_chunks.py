@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.stored import stored
 from strata.sources.given import read_table
 
 LINES_PER_CHUNK = 4
@@ -50,7 +51,7 @@ def repeated_chunks(documents: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK
     chunks = line_chunks(documents, lines_per_chunk).withColumn("chunk_hash", F.xxhash64("chunk"))
     shared = chunks.groupBy("chunk_hash").count().where("count > 1").select("chunk_hash")
     place = F.struct("doc_id", "start")
-    candidates = chunks.join(shared, "chunk_hash")
+    candidates = stored(chunks.join(shared, "chunk_hash"), "chunks")
     first = candidates.groupBy("chunk_hash", "chunk").agg(F.min(place).alias("first"))
     again = candidates.join(first, ["chunk_hash", "chunk"]).where(~place.eqNullSafe(F.col("first")))
     return again.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
