@@ -121,7 +121,7 @@ def _packed_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             doc_id, text_hash, text, runs = (batch.column(i)[row].as_py() for i in range(4))
             words = words_of(text)
             out: list[tuple] = []
-            for run in runs:
+            for run in sorted(runs, key=lambda r: r["start"]):
                 start, windows, bucket = run["start"], run["windows"], run["bucket"]
                 packed = b" ".join(words[start : start + windows + WINDOW_WORDS - 1])
                 pieces = [(bucket, start, windows, packed)]
@@ -131,7 +131,9 @@ def _packed_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 for bucket, start, windows, packed in pieces:
                     known = first.get(packed)
                     if known is not None and known < doc_id:
-                        out.append((doc_id, text_hash, text_hash, start, windows, None))
+                        if out and out[-1][5] is None and out[-1][3] + out[-1][4] == start:
+                            start, windows = out[-1][3], out.pop()[4] + windows
+                        out.append((doc_id, text_hash, doc_id, start, windows, None))
                         continue
                     if len(first) >= REMEMBERED:
                         first.clear()
