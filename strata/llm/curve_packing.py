@@ -73,20 +73,33 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(self.definition)
         self.known: dict[str, bytes] = {}
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.end = np.array([END_OF_DOCUMENT], self.dtype).tobytes()
 
     def ids(self, text: str | None) -> bytes:
         """The ids of a whole text in ``dtype``, with the end-of-document id."""
         if self.tokenizer is None:
             self._prepare()
         words = (text or "").replace("\n", " ").split(" ")
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = list({w for w in words if w not in self.known})
-        if new:
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, self.dtype).tobytes()
-        end = np.array([END_OF_DOCUMENT], self.dtype).tobytes()
-        return b"".join(map(self.known.__getitem__, words)) + end
+        parts = list(map(self.known.get, words))
+        if None in parts:
+            if len(self.known) > CACHED_WORDS:
+                self.known.clear()
+            missing = [i for i, part in enumerate(parts) if part is None]
+            self._learn(list({words[i] for i in missing}))
+            for i in missing:
+                parts[i] = self.known[words[i]]
+        parts.append(self.end)
+        return b"".join(parts)
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words in one call and share the ids out by where each token starts."""
+        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        starts = np.cumsum([0] + [len(w) + 1 for w in words])
+        ends = np.searchsorted(np.array([a for a, _ in found.offsets], np.int64), starts[1:]).tolist()
+        data, size, begin = np.array(found.ids, self.dtype).tobytes(), self.dtype.itemsize, 0
+        for word, end in zip(words, ends):
+            self.known[word] = data[begin * size : end * size]
+            begin = end
 
 
 def _directions() -> np.ndarray:
