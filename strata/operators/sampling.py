@@ -1,55 +1,22 @@
-"""Exact-size uniform samples per group without sorting whole groups.
-
-Each row gets a uniform random key; the sample of a group is its ``n`` rows
-with the smallest keys, which is a uniform draw without replacement.  To
-avoid ranking a huge group in one task, rows are first thinned per group
-with a threshold chosen so that, with overwhelming probability, at least
-``n`` rows survive; only the survivors (about n per group) are ranked.  If
-a group ever keeps fewer than ``n`` rows the threshold is raised and the
-step repeated, so the result is exact whatever the luck of the draw.
-"""
+"""Exact-size uniform samples per group, the same for the same rows and seed."""
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _threshold(n: int, population: int, widen: int) -> float:
-    if population <= n:
-        return 1.0
-    margin = n + 8 * math.sqrt(n) * widen + 16 * widen
-    return min(1.0, margin / population)
-
-
 def sample_per_group(df: DataFrame, group: str, n: int, seed: int) -> DataFrame:
     """Exactly ``min(n, group size)`` rows of every group, uniformly at random.
 
-    Identical rows are distinct members of the population.  The same seed,
-    input files and partitioning give the same sample.
+    Every row gets a key hashed from the seed, its values and its number among
+    equal rows; the ``n`` lowest keys of a group are its sample.  Keys do not
+    depend on how the input is split, and each task passes on at most ``n``
+    rows of a group.  Identical rows are distinct members of the population.
     """
-    keyed = df.withColumn("_u", F.rand(seed))
-    sizes = {r[group]: r["n"] for r in df.groupBy(group).agg(F.count(F.lit(1)).alias("n")).collect()}
-    widen = 1
-    while True:
-        limits = F.lit(0.0)
-        expr = None
-        for value, size in sizes.items():
-            t = _threshold(n, size, widen)
-            cond = F.col(group).isNull() if value is None else F.col(group) == F.lit(value)
-            expr = F.when(cond, F.lit(t)) if expr is None else expr.when(cond, F.lit(t))
-        limits = expr if expr is not None else limits
-        candidates = keyed.where(F.col("_u") < limits)
-        kept = {
-            r[group]: r["n"]
-            for r in candidates.groupBy(group).agg(F.count(F.lit(1)).alias("n")).collect()
-        }
-        short = [v for v, size in sizes.items() if kept.get(v, 0) < min(n, size)]
-        if not short:
-            break
-        widen *= 4
-    w = Window.partitionBy(group).orderBy("_u")
-    ranked = candidates.withColumn("_rank", F.row_number().over(w))
-    return ranked.where(F.col("_rank") <= n).drop("_u", "_rank")
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    rows = copies.select(*df.columns, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
+    key = F.xxhash64(F.lit(seed), F.to_json(F.struct(*df.columns)), "_copy")
+    order = Window.partitionBy(group).orderBy("_key", "_copy")
+    ranked = rows.withColumn("_key", key).withColumn("_rank", F.row_number().over(order))
+    return ranked.where(F.col("_rank") <= n).select(*df.columns)

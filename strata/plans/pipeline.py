@@ -30,7 +30,9 @@ from strata.plans.hiring import (
     reject_rows,
     silver_rows,
 )
-from strata.plans.quality import reconciliation, require_consistent
+from strata.operators.classify import split
+from strata.plans import hiring, reports
+from strata.plans.quality import reconciliation, require_balanced, require_consistent
 from strata.plans.reports import department_counts, departments_above_mean, quarterly_report
 from strata.session import run_dir
 from strata.sources import files, jdbc, snapshots
@@ -112,6 +114,29 @@ def stored_star(store: TableStore, year: int | None = None) -> DataFrame:
     return out
 
 
+def stored_balance(store: TableStore, raw: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows of each raw source against the stored silver and log tables.
+
+    ``raw`` maps ``hired_employees``, ``departments`` and ``jobs`` to their
+    unfiltered rows.
+    """
+    rows = []
+    for accepted, rejected in zip(SILVER_TABLES, LOG_TABLES):
+        name = accepted.split(".")[1]
+        counts = raw[name].count(), store.count(accepted), store.count(rejected)
+        rows.append((name, *counts, counts[0] == counts[1] + counts[2]))
+    return store.spark.createDataFrame(
+        rows,
+        "source_table string, input_rows bigint, accepted_rows bigint, rejected_rows bigint, balanced boolean",
+    )
+
+
+def stored_reconciliation(store: TableStore, year: int) -> DataFrame:
+    """The stored reports' totals against a count of the stored clean hires of ``year``."""
+    hires = store.read("silver.hired_employees").where(in_year("datetime", year))
+    return reconciliation(store.read(GOLD_QUARTERLY), store.read(GOLD_ABOVE_AVERAGE), hires)
+
+
 def write_gold(store: TableStore, year: int) -> None:
     """Write both reports from the stored silver tables (empty reports keep their schema)."""
     star = stored_star(store, year)
@@ -254,15 +279,12 @@ def ingest_new_files(
         done = spark.read.parquet(f"{runs}/*/files")
         candidates = candidates.join(done, ["file_path", "modification_time"], "left_anti")
     candidates = candidates.distinct()
-    stats = key_stats(candidates.select("file_path"), "file_path")
+    stats = key_stats(candidates.select("file_path").distinct(), "file_path")
     if stats.rows == 0:
         return 0
-    wanted = candidates.select(
-        F.col("file_path").alias("_file"), F.col("modification_time").alias("_mtime")
-    )
-    new_lines = lookup(lines, wanted, "source_file", "_file", stats, how="inner").where(
-        F.col("landed_at") == F.col("_mtime")
-    ).drop("_file", "_mtime")
+    # A file may be listed with several modification times; its lines are taken once.
+    wanted = candidates.select(F.col("file_path").alias("_file")).distinct()
+    new_lines = lookup(lines, wanted, "source_file", "_file", stats, how="inner").drop("_file")
     new_lines = new_lines.dropDuplicates(["source_file", "line_number"])
     if done is not None:
         # A path delivered again with a new modification time may repeat
@@ -317,7 +339,8 @@ def run_migration(
 ) -> DataFrame:
     """The whole migration in dependency order; returns every catalog table's row count.
 
-    Steps: namespaces, bronze, silver and logs, gold, a consistency gate,
+    Steps: namespaces, bronze, silver and logs, a balance gate, gold, a
+    consistency gate,
     Avro backups of both gold tables, publishing.  A step starts only after
     the previous one succeeded.  Every step replaces its outputs, so a run
     started again after a stop, with the same ``year`` and ``as_of``,
@@ -332,11 +355,9 @@ def run_migration(
         store.read("bronze.jobs"),
     )
     write_silver(store, bronze, as_of)
+    require_balanced(stored_balance(store, {t.split(".")[1]: store.read(t) for t in BRONZE_TABLES}).collect())
     write_gold(store, year)
-    stored = reconciliation(
-        stored_star(store, year), store.read(GOLD_QUARTERLY), store.read(GOLD_ABOVE_AVERAGE)
-    )
-    require_consistent(stored.first())
+    require_consistent(stored_reconciliation(store, year).first())
     snapshots.backup_tables({t: (lambda t=t: store.read(t)) for t in GOLD_TABLES}, backup_base)
     publish_reports(store, url, properties)
     return table_counts(spark, [*BRONZE_TABLES, *SILVER_TABLES, *LOG_TABLES, *GOLD_TABLES])
@@ -366,6 +387,95 @@ def gold_reports(
     return table_counts(spark, GOLD_TABLES)
 
 
+def validation_balance_check(
+    spark: SparkSession, base_dir: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Gate after validation: stored accepted and rejected rows must add up to the input.
+
+    One row per source; an unbalanced source fails the run.
+    """
+    store = TableStore(spark, run_dir(spark, "balance"))
+    inputs = HiringInputs.read(spark, base_dir)
+    hires = classify_hires(inputs.hires, inputs.departments, inputs.jobs, as_of)
+    outputs = [
+        (silver_rows(hires), reject_rows(hires)),
+        split(classify_dimension(inputs.departments_raw, DEPARTMENTS)),
+        split(classify_dimension(inputs.jobs_raw, JOBS)),
+    ]
+    for (accepted, rejected), silver, log in zip(outputs, SILVER_TABLES, LOG_TABLES):
+        store.write(accepted, silver)
+        store.write(rejected, log)
+    names = [t.split(".")[1] for t in SILVER_TABLES]
+    balance = stored_balance(store, {n: read_table(spark, base_dir, n) for n in names})
+    require_balanced(balance.collect())
+    return balance
+
+
+def report_reconciliation(
+    spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Gate before publishing: the stored reports must add up to the year's stored clean hires."""
+    store = TableStore(spark, run_dir(spark, "reconciliation"))
+    write_silver(store, HiringInputs.read(spark, base_dir), as_of)
+    write_gold(store, year)
+    totals = stored_reconciliation(store, year)
+    require_consistent(totals.first())
+    return totals
+
+
+def _written(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
+    """Replace a catalog table by ``rows`` and return it as read back."""
+    store = TableStore(spark, run_dir(spark, "tables"))
+    store.write(rows, table)
+    return store.read(table)
+
+
+def store_silver_departments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write accepted departments to ``silver.departments``."""
+    return _written(spark, "silver.departments", hiring.silver_departments(spark, base_dir))
+
+
+def store_silver_jobs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write accepted jobs to ``silver.jobs``."""
+    return _written(spark, "silver.jobs", hiring.silver_jobs(spark, base_dir))
+
+
+def store_silver_hires(spark: SparkSession, base_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Write clean hires to ``silver.hired_employees``."""
+    return _written(spark, "silver.hired_employees", hiring.silver_hires(spark, base_dir, as_of))
+
+
+def store_department_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write rejected departments to ``logs.departments_errors``."""
+    return _written(spark, "logs.departments_errors", hiring.department_reject_log(spark, base_dir))
+
+
+def store_job_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write rejected jobs to ``logs.jobs_errors``."""
+    return _written(spark, "logs.jobs_errors", hiring.job_reject_log(spark, base_dir))
+
+
+def store_hire_rejects(spark: SparkSession, base_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Write rejected hires to ``logs.hired_errors``."""
+    return _written(spark, "logs.hired_errors", hiring.hire_reject_log(spark, base_dir, as_of))
+
+
+def store_hires_by_quarter(
+    spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Write the quarterly report to the gold layer."""
+    report = reports.hires_by_quarter(spark, base_dir, year, as_of)
+    return _written(spark, GOLD_QUARTERLY, report).orderBy("department", "job")
+
+
+def store_departments_above_average(
+    spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Write the above-average report to the gold layer."""
+    report = reports.departments_above_average(spark, base_dir, year, as_of)
+    return _written(spark, GOLD_ABOVE_AVERAGE, report).orderBy(F.desc("hired"), "id")
+
+
 def table_overwrite(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the hires twice to one catalog table and read it back by name."""
     store = TableStore(spark, run_dir(spark, "table-overwrite"))

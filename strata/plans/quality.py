@@ -63,100 +63,28 @@ def rule_failure_counts(
     ).select("rule", "failing_rows", "total_rows")
 
 
-def balance_rows(spark: SparkSession, inputs: HiringInputs, as_of: datetime) -> DataFrame:
-    """Input, accepted and rejected row counts per raw source."""
-
-    def counts(name: str, classified: DataFrame) -> DataFrame:
-        return classified.agg(
-            F.lit(name).alias("source_table"),
-            F.count(F.lit(1)).alias("input_rows"),
-            F.count_if(F.col("error_reason").isNull()).alias("accepted_rows"),
-            F.count_if(F.col("error_reason").isNotNull()).alias("rejected_rows"),
-        )
-
-    hires = classify_hires(inputs.hires, inputs.departments, inputs.jobs, as_of)
-    frames = [
-        counts("hired_employees", hires),
-        counts("departments", classify_dimension(inputs.departments_raw, DEPARTMENTS)),
-        counts("jobs", classify_dimension(inputs.jobs_raw, JOBS)),
-    ]
-    out = union_all(frames)
-    return out.withColumn(
-        "balanced", F.col("accepted_rows") + F.col("rejected_rows") == F.col("input_rows")
-    )
-
-
 def require_balanced(rows: list) -> None:
     bad = [r["source_table"] for r in rows if not r["balanced"]]
     if bad:
         raise UnbalancedValidation(f"accepted + rejected != input rows for: {', '.join(bad)}")
 
 
-def validation_balance_check(
-    spark: SparkSession, base_dir: str, as_of: datetime = DEFAULT_AS_OF
-) -> DataFrame:
-    """Gate after validation: one row per source; fails the run if any is unbalanced."""
-    df = balance_rows(spark, HiringInputs.read(spark, base_dir), as_of)
-    rows = df.collect()
-    require_balanced(rows)
-    return spark.createDataFrame(rows, df.schema)
-
+def reconciliation(report: DataFrame, above: DataFrame, year_hires: DataFrame) -> DataFrame:
+    """Totals of both reports beside the number of the year's clean hires, as one row.
 
-def reconciliation(
-    star_year: DataFrame,
-    report: DataFrame | None = None,
-    above: DataFrame | None = None,
-) -> DataFrame:
-    """Report total, year hires and above-average total as one row.
-
-    All three come from one small aggregate of the year's hires per
-    (department, job, quarter) cell.  That aggregate is bounded by the
-    dimensions (label pairs times four quarters), so it is cached while the
-    three totals are taken from it and the hires are read once; lost cache
-    blocks are recomputed from lineage.  ``report`` and ``above`` default to
-    reports built from those cells; a pipeline passes the stored gold tables
-    instead, so the gate checks what will be published.
+    ``year_hires`` has a row for every clean hire and is counted on its own, so
+    a report that lost or repeated rows does not go unnoticed.
     """
-    cells = (
-        star_year.groupBy(
-            "department_id", "department", "job", utc_quarter("datetime").alias("quarter")
-        )
-        .agg(F.count(F.lit(1)).alias("n"))
-        .cache()
-    )
-    try:
-        return _totals(star_year.sparkSession, cells, report, above)
-    finally:
-        cells.unpersist()
 
+    def total(rows: DataFrame, value) -> int:
+        return rows.agg(F.sum(value)).first()[0] or 0
 
-def _totals(spark, cells: DataFrame, report: DataFrame | None, above: DataFrame | None) -> DataFrame:
-    if report is None:
-        report = cells.groupBy("department", "job").agg(
-            *[F.sum(F.when(F.col("quarter") == i + 1, F.col("n")).otherwise(0)).alias(q)
-              for i, q in enumerate(QUARTERS)]
-        )
-    if above is None:
-        per_department = cells.groupBy(F.col("department_id").alias("id"), "department").agg(
-            F.sum("n").alias("hired")
-        )
-        above = departments_above_mean(per_department)
-    report_total = report.agg(
-        F.coalesce(F.sum(sum((F.col(q) for q in QUARTERS), F.lit(0))), F.lit(0)).cast("bigint")
-    ).scalar()
-    year_hires = cells.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint")).scalar()
-    above_total = above.agg(F.coalesce(F.sum("hired"), F.lit(0)).cast("bigint")).scalar()
-    one = spark.range(1).select(
-        report_total.alias("report_total"),
-        year_hires.alias("year_hires"),
-        above_total.alias("above_average_total"),
+    report_total = total(report, sum((F.col(q) for q in QUARTERS), F.lit(0)))
+    above_total, hires = total(above, F.col("hired")), year_hires.count()
+    return report.sparkSession.createDataFrame(
+        [(report_total, hires, above_total, report_total == hires and above_total <= hires)],
+        "report_total bigint, year_hires bigint, above_average_total bigint, consistent boolean",
     )
-    one = one.withColumn(
-        "consistent",
-        (F.col("report_total") == F.col("year_hires"))
-        & (F.col("above_average_total") <= F.col("year_hires")),
-    )
-    return spark.createDataFrame(one.collect(), one.schema)
 
 
 def require_consistent(row) -> None:
@@ -167,14 +95,6 @@ def require_consistent(row) -> None:
         )
 
 
-def report_reconciliation(
-    spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR, as_of: datetime = DEFAULT_AS_OF
-) -> DataFrame:
-    """Gate before publishing: the quarterly cells add up to the year's clean hires."""
-    star = labelled_hires(HiringInputs.read(spark, base_dir), as_of, year)
-    return reconciliation(star)
-
-
 def _reason_counts(log_table: str, classified: DataFrame) -> DataFrame:
     per_reason = classified.groupBy("error_reason").agg(F.count(F.lit(1)).alias("rows"))
     total = F.sum("rows").over(Window.partitionBy())
@@ -334,8 +254,7 @@ def sample_rejects_for_review(
 ) -> DataFrame:
     """Up to ``n`` rejected hire rows per reason, drawn uniformly without replacement.
 
-    The hires are read without re-spreading, so the random keys follow the
-    scan's own, repeatable partitioning and a seed always gives the same sample.
+    A seed and the same rows always give the same sample.
     """
     inputs = HiringInputs(
         read_table(spark, base_dir, "hired_employees"),

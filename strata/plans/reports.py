@@ -36,6 +36,7 @@ from strata.plans.hiring import (
     DEFAULT_YEAR,
     HiringInputs,
     classify_hires,
+    silver_rows,
 )
 
 # Default landing cutoff for the "report as it stood" comparison.
@@ -119,15 +120,10 @@ def hires_in_year(
     spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Clean hires of one UTC calendar year, tagged with their quarter."""
-    star = labelled_hires(HiringInputs.read(spark, base_dir), as_of, year)
-    return star.select(
-        "id",
-        "name",
-        "datetime",
-        "department_id",
-        "job_id",
-        utc_quarter("datetime").alias("quarter"),
-    )
+    inputs = HiringInputs.read(spark, base_dir)
+    hires = inputs.hires.where(hire_text_may_fall_in_year("datetime", year))
+    clean = silver_rows(classify_hires(hires, inputs.departments, inputs.jobs, as_of))
+    return clean.where(utc_year("datetime") == F.lit(year)).withColumn("quarter", utc_quarter("datetime"))
 
 
 def hires_per_department(

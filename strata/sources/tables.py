@@ -68,14 +68,3 @@ def table_counts(spark: SparkSession, tables: Sequence[str]) -> DataFrame:
     """
     rows = [(t, spark.table(t).count()) for t in tables]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
-
-
-def sql_over_views(spark: SparkSession, views: dict[str, DataFrame], query: str) -> DataFrame:
-    """Register each DataFrame as a temporary view under its name, then run ``query``.
-
-    Views are session-scoped names for logical plans, so Catalyst optimizes
-    the SQL together with the plans behind the views.
-    """
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(query)

@@ -40,8 +40,8 @@ JOBS = {
     "hires_by_quarter_as_landed": reports.hires_by_quarter_as_landed,
     "report_restatement_diff": reports.report_restatement_diff,
     "rule_failure_counts": quality.rule_failure_counts,
-    "validation_balance_check": quality.validation_balance_check,
-    "report_reconciliation": quality.report_reconciliation,
+    "validation_balance_check": pipeline.validation_balance_check,
+    "report_reconciliation": pipeline.report_reconciliation,
     "reject_reason_summary": quality.reject_reason_summary,
     "source_file_quality_audit": quality.source_file_quality_audit,
     "unknown_key_frequency": quality.unknown_key_frequency,

@@ -92,8 +92,15 @@ def test_above_average_is_strict_over_hiring_departments(spark, inputs):
     assert rows == [(1, "Sales", 3)]
 
 
+def reconciled(star, hires=None):
+    report, above = reports.quarterly_report(star), reports.departments_above_mean(reports.department_counts(star))
+    return reconciliation(report, above, star if hires is None else hires).first()
+
+
 def test_reconciliation_consistent(spark, inputs):
-    row = reconciliation(reports.labelled_hires(inputs, year=2021)).first()
+    star = reports.labelled_hires(inputs, year=2021)
+    row = reconciled(star)
+    assert reconciled(star.limit(5), star)["consistent"] is False
     assert (row["report_total"], row["year_hires"], row["above_average_total"], row["consistent"]) == (
         6, 6, 3, True
     )
@@ -105,7 +112,7 @@ def test_no_hires_in_year_gives_empty_reports_with_schema(spark, inputs):
     assert report.count() == 0
     assert report.columns == ["department", "job", "Q1", "Q2", "Q3", "Q4"]
     assert reports.departments_above_mean(reports.department_counts(star)).count() == 0
-    assert reconciliation(star).first()["consistent"] is True
+    assert reconciled(star)["consistent"] is True
 
 
 def test_repeated_accepted_key_raises_and_names_key(spark):
