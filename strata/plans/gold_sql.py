@@ -14,7 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.functions.calendar import year_start
-from strata.plans.hiring import DEFAULT_AS_OF, DEFAULT_YEAR, HiringInputs, classify_hires, silver_rows
+from strata.plans.hiring import DEFAULT_AS_OF, DEFAULT_YEAR, HiringInputs, silver_rows
 
 QUARTERLY_REPORT_SQL = """
 WITH counted AS (
@@ -56,7 +56,7 @@ def _bounds(year: int) -> dict[str, int]:
 def _report(spark: SparkSession, base_dir: str, statement: str, year: int, as_of: datetime) -> DataFrame:
     inputs = HiringInputs.read(spark, base_dir)
     tables = {
-        "hires": silver_rows(classify_hires(inputs.hires, inputs.departments, inputs.jobs, as_of)),
+        "hires": silver_rows(inputs.classified(as_of)),
         "departments": inputs.departments.checked(),
         "jobs": inputs.jobs.checked(),
     }

@@ -16,6 +16,7 @@ tables ``hired_employees``, ``departments`` and ``jobs`` stored as
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
@@ -43,7 +44,6 @@ from strata.operators.lookup import (
     key_stats_by,
     lookup,
     require_unique_keys,
-    spread,
 )
 from strata.sources.given import read_table
 
@@ -63,6 +63,8 @@ DEFAULT_YEAR = 2021
 
 HIRE_TEXT_COLUMNS = ("id", "name", "datetime", "department_id", "job_id")
 HIRE_LINE_COLUMNS = ("source_file", "line_number", "landed_at")
+# What classification adds and the clean and rejected rows are made from.
+CLASSIFIED_COLUMNS = ("hire_id", "hire_time", "department_key", "job_key", "error_reason")
 RULES = ("id_ok", "name_ok", "datetime_ok", "not_future", "department_present", "job_present")
 
 
@@ -131,45 +133,76 @@ class Dimension:
         return self
 
 
-@dataclass
+# Session setting: spread the hires over this many tasks before validation.
+INPUT_TASKS = "strata.input.tasks"
+
+
 class HiringInputs:
-    hires: DataFrame
-    departments_raw: DataFrame
-    jobs_raw: DataFrame
+    """The three raw tables, each given as a DataFrame or a function that opens it.
+
+    A table is opened when a job first uses it, so a job needs only the
+    tables that it reads.
+    """
+
+    def __init__(self, hires, departments_raw, jobs_raw):
+        self._given = {"hires": hires, DEPARTMENTS.name: departments_raw, JOBS.name: jobs_raw}
 
     @classmethod
     def read(cls, spark: SparkSession, base_dir: str) -> "HiringInputs":
+        """The tables stored in ``base_dir``.
+
+        Where the setting ``strata.input.tasks`` is given, the hires are
+        spread over that many tasks first.  That helps with a small table
+        stored as a single row group; a large one needs no such shuffle.
+        """
+
+        def hires() -> DataFrame:
+            table = read_table(spark, base_dir, "hired_employees")
+            tasks = spark.conf.get(INPUT_TASKS, None)
+            return table.repartition(int(tasks)) if tasks else table
+
         return cls(
-            spread(read_table(spark, base_dir, "hired_employees")),
-            read_table(spark, base_dir, "departments"),
-            read_table(spark, base_dir, "jobs"),
+            hires,
+            lambda: read_table(spark, base_dir, "departments"),
+            lambda: read_table(spark, base_dir, "jobs"),
         )
 
+    def _open(self, name: str) -> DataFrame:
+        given = self._given[name]
+        return given() if callable(given) else given
+
+    @cached_property
+    def hires(self) -> DataFrame:
+        return self._open("hires")
+
+    @cached_property
+    def departments_raw(self) -> DataFrame:
+        return self._open(DEPARTMENTS.name)
+
+    @cached_property
+    def jobs_raw(self) -> DataFrame:
+        return self._open(JOBS.name)
+
     @cached_property
     def departments(self) -> Dimension:
-        return self._measured()[0]
+        return Dimension(self.departments_raw, DEPARTMENTS)
 
     @cached_property
     def jobs(self) -> Dimension:
-        return self._measured()[1]
+        return Dimension(self.jobs_raw, JOBS)
 
-    @cached_property
-    def _dimensions(self) -> tuple[Dimension, Dimension]:
-        return Dimension(self.departments_raw, DEPARTMENTS), Dimension(self.jobs_raw, JOBS)
-
-    def _measured(self) -> tuple[Dimension, Dimension]:
-        """Both dimensions, their size checks run together in one small job."""
-        departments, jobs = self._dimensions
-        if departments._stats is None or jobs._stats is None:
-            both = key_stats_by(
-                {
-                    DEPARTMENTS.name: departments.table.select(F.col(DEPARTMENTS.key).alias("k")),
-                    JOBS.name: jobs.table.select(F.col(JOBS.key).alias("k")),
-                },
-                "k",
-            )
-            departments._stats, jobs._stats = both[DEPARTMENTS.name], both[JOBS.name]
-        return departments, jobs
+    def classified(self, as_of: datetime = DEFAULT_AS_OF, hires: DataFrame | None = None) -> DataFrame:
+        """:func:`classify_hires` of ``hires``, or of all hires."""
+        return classify_hires(self.hires if hires is None else hires, self.departments, self.jobs, as_of)
+
+
+def measure(*dimensions: Dimension) -> None:
+    """Check the sizes of several dimensions in one small job instead of one each."""
+    new = {d.spec.name: d for d in dimensions if d._stats is None}
+    if new:
+        found = key_stats_by({name: (d.table, d.spec.key) for name, d in new.items()})
+        for name, dimension in new.items():
+            dimension._stats = found[name]
 
 
 def hire_rule_flags(hires: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -200,16 +233,17 @@ def classify_hires(
     departments: Dimension,
     jobs: Dimension,
     as_of: datetime = DEFAULT_AS_OF,
-    with_labels: bool = False,
+    labels: Collection[str] = (),
 ) -> DataFrame:
     """Every hire row with flags, matched keys and its first reject reason.
 
     Adds ``rules_ok``, ``department_key``/``job_key`` (the matched integer
-    keys, NULL when not matched) and ``error_reason``.  With ``with_labels``
-    the dimensions must have unique keys (else :class:`RepeatedKeyError`)
-    and the labels come along as ``department`` and ``job``; otherwise the
-    lookups use distinct accepted keys and never fail.
+    keys, NULL when not matched) and ``error_reason``.  A dimension named in
+    ``labels`` must have unique keys (else :class:`RepeatedKeyError`) and its
+    label comes along as ``department`` or ``job``; the other lookups use
+    distinct accepted keys and never fail.
     """
+    measure(departments, jobs)
     flagged = hire_rule_flags(hires, as_of)
     flagged = flagged.withColumn("rules_ok", all_true(*[F.col(r) for r in RULES]))
     flagged = flagged.withColumns(
@@ -224,7 +258,7 @@ def classify_hires(
         (jobs, "_job_probe", "job_key", "job"),
     ):
         spec = dim.spec
-        if with_labels:
+        if spec.name in labels:
             side = dim.checked().select(
                 F.col(spec.key).alias(matched), F.col(spec.label).alias(label)
             )
@@ -353,7 +387,7 @@ def foreign_key_cascade(
 ) -> DataFrame:
     """Rule-passing hires with the first failed key check (department, then job)."""
     inp = HiringInputs.read(spark, base_dir)
-    classified = classify_hires(inp.hires, inp.departments, inp.jobs, as_of)
+    classified = inp.classified(as_of)
     return classified.where(F.col("rules_ok")).select(
         F.col("hire_id").alias("id"),
         "name",
@@ -407,7 +441,7 @@ def classified_hires(
 ) -> DataFrame:
     """Every raw hire row with its rule flags, matched keys and reject reason."""
     inp = HiringInputs.read(spark, base_dir)
-    return classify_hires(inp.hires, inp.departments, inp.jobs, as_of)
+    return inp.classified(as_of)
 
 
 def silver_hires(spark: SparkSession, base_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

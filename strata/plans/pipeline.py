@@ -13,12 +13,14 @@ import uuid
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.calendar import in_year, utc_quarter, utc_year
 from strata.operators.lookup import key_stats, lookup
 from strata.plans.hiring import (
+    CLASSIFIED_COLUMNS,
     DEFAULT_AS_OF,
     DEFAULT_YEAR,
     DEPARTMENTS,
@@ -26,7 +28,6 @@ from strata.plans.hiring import (
     JOBS,
     HiringInputs,
     classify_dimension,
-    classify_hires,
     reject_rows,
     silver_rows,
 )
@@ -57,15 +58,17 @@ HIRES_PREFIX = "landing/hired_employees/"
 
 
 def land_bronze(
-    store: TableStore, hires_csv: str, departments_csv: str, jobs_csv: str
+    store: TableStore, hires_csv: str, departments_csv: str, jobs_csv: str, multiline: bool = True
 ) -> None:
     """Land the three CSV deliveries as text tables, unfiltered.
 
     Hires have a header (its ``Name`` column becomes ``name``); dimensions
     are headerless and named by position.  Rerunning replaces the tables.
+    With ``multiline=False``, for hires without line breaks in their fields,
+    one large file is read by many tasks instead of one.
     """
     spark = store.spark
-    hires = read_csv_text(spark, hires_csv, HIRE_CSV_HEADER, header=True)
+    hires = read_csv_text(spark, hires_csv, HIRE_CSV_HEADER, header=True, multiline=multiline)
     store.write(rename_column(hires, "Name", "name"), "bronze.hired_employees")
     store.write(
         read_csv_text(spark, departments_csv, ("department_id", "department"), header=False),
@@ -78,19 +81,23 @@ def write_silver(store: TableStore, inputs: HiringInputs, as_of: datetime) -> No
     """Validate and write the three reject logs, then the three silver tables.
 
     The dimension key checks run first, so a repeated accepted key stops
-    the step before anything is written.  Each output is a filter of one
-    classification; the two hire outputs each rescan the raw hires, which
-    costs less than caching the whole classified table.
+    the step before anything is written.  The hires are read and classified
+    once: the executors keep the classified rows on disk until both hire
+    tables are written, and classify again only what a lost executor held.
     """
     departments = inputs.departments.checked()
     jobs = inputs.jobs.checked()
-    classified = classify_hires(inputs.hires, inputs.departments, inputs.jobs, as_of)
-    store.write(reject_rows(classified), "logs.hired_errors")
+    classified = inputs.classified(as_of).select(*HIRE_TEXT_COLUMNS, *CLASSIFIED_COLUMNS)
+    classified = classified.persist(StorageLevel.DISK_ONLY)
+    try:
+        store.write(reject_rows(classified), "logs.hired_errors")
+        store.write(silver_rows(classified), "silver.hired_employees")
+    finally:
+        classified.unpersist()
     dept_rows = classify_dimension(inputs.departments_raw, DEPARTMENTS)
     job_rows = classify_dimension(inputs.jobs_raw, JOBS)
     store.write(dept_rows.where(F.col("error_reason").isNotNull()), "logs.departments_errors")
     store.write(job_rows.where(F.col("error_reason").isNotNull()), "logs.jobs_errors")
-    store.write(silver_rows(classified), "silver.hired_employees")
     store.write(departments, "silver.departments")
     store.write(jobs, "silver.jobs")
 
@@ -241,7 +248,7 @@ def _owned_by(store: TableStore, table: str) -> bool:
 
 def accepted_candidates(inputs: HiringInputs, as_of: datetime) -> DataFrame:
     """Accepted hire rows with their landing columns, for the current-record table."""
-    classified = classify_hires(inputs.hires, inputs.departments, inputs.jobs, as_of)
+    classified = inputs.classified(as_of)
     return classified.where(F.col("error_reason").isNull()).select(
         F.col("hire_id").alias("id"),
         "name",
@@ -336,19 +343,19 @@ def run_migration(
     properties: Mapping[str, str],
     year: int = DEFAULT_YEAR,
     as_of: datetime = DEFAULT_AS_OF,
+    multiline: bool = True,
 ) -> DataFrame:
     """The whole migration in dependency order; returns every catalog table's row count.
 
     Steps: namespaces, bronze, silver and logs, a balance gate, gold, a
-    consistency gate,
-    Avro backups of both gold tables, publishing.  A step starts only after
+    consistency gate, Avro backups of both gold tables, publishing.  A step starts only after
     the previous one succeeded.  Every step replaces its outputs, so a run
     started again after a stop, with the same ``year`` and ``as_of``,
     finishes with the same tables and snapshots as one uninterrupted run.
     """
     store = TableStore(spark, root)
     store.create_layers()
-    land_bronze(store, hires_csv, departments_csv, jobs_csv)
+    land_bronze(store, hires_csv, departments_csv, jobs_csv, multiline)
     bronze = HiringInputs(
         store.read("bronze.hired_employees"),
         store.read("bronze.departments"),
@@ -396,7 +403,7 @@ def validation_balance_check(
     """
     store = TableStore(spark, run_dir(spark, "balance"))
     inputs = HiringInputs.read(spark, base_dir)
-    hires = classify_hires(inputs.hires, inputs.departments, inputs.jobs, as_of)
+    hires = inputs.classified(as_of)
     outputs = [
         (silver_rows(hires), reject_rows(hires)),
         split(classify_dimension(inputs.departments_raw, DEPARTMENTS)),
@@ -499,7 +506,7 @@ def partitioned_silver_write(
     """
     store = TableStore(spark, run_dir(spark, "partitioned-silver"))
     inputs = HiringInputs.read(spark, base_dir)
-    silver = silver_rows(classify_hires(inputs.hires, inputs.departments, inputs.jobs, as_of))
+    silver = silver_rows(inputs.classified(as_of))
     tagged = silver.withColumns(
         {"year": utc_year("datetime"), "quarter": utc_quarter("datetime")}
     )

@@ -14,6 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.operators.classify import split
 from strata.operators.reports import QUARTERS
 from strata.operators.sampling import sample_per_group
 from strata.operators.setops import copy_counts, union_all
@@ -28,7 +29,6 @@ from strata.plans.hiring import (
     RULES,
     HiringInputs,
     classify_dimension,
-    classify_hires,
     hire_rule_flags,
     reject_rows,
     silver_hires,
@@ -119,7 +119,7 @@ def reject_reason_summary(
     the NULL group), so the input count comes from the same pass.
     """
     inputs = HiringInputs.read(spark, base_dir)
-    hires = classify_hires(inputs.hires, inputs.departments, inputs.jobs, as_of)
+    hires = inputs.classified(as_of)
     return union_all(
         [
             _reason_counts("logs.hired_errors", hires),
@@ -136,7 +136,7 @@ def source_file_quality_audit(
 ) -> DataFrame:
     """Per landed hires file: rows, distinct lines, accepted rows and rejects by reason."""
     inputs = HiringInputs.read(spark, base_dir)
-    classified = classify_hires(inputs.hires, inputs.departments, inputs.jobs, as_of)
+    classified = inputs.classified(as_of)
     reason = F.col("error_reason")
     return classified.groupBy("source_file").agg(
         F.max("landed_at").alias("landed_at"),
@@ -154,7 +154,7 @@ def unknown_key_frequency(
 ) -> DataFrame:
     """Unmatched key texts ranked by how many rule-passing hires they orphan."""
     inputs = HiringInputs.read(spark, base_dir)
-    classified = classify_hires(inputs.hires, inputs.departments, inputs.jobs, as_of)
+    classified = inputs.classified(as_of)
     reason = F.col("error_reason")
     orphaned = classified.where(reason.isin(DEPARTMENT_NOT_FOUND, JOB_NOT_FOUND))
     is_department = reason == DEPARTMENT_NOT_FOUND
@@ -211,11 +211,11 @@ def repeated_hire_ids(
 def dedupe_landed_hires(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per landed line (source_file, line_number); re-ingested copies dropped.
 
-    Rows sharing a line are identical, so any copy will do; the de-duplication
-    hashes only the two key columns and drops copies map-side first.
+    Rows sharing a line are identical, so dropping repeated rows is enough; that
+    is a hash aggregate, combined before the shuffle, without a sort.
     """
     hires = read_table(spark, base_dir, "hired_employees")
-    return hires.dropDuplicates(["source_file", "line_number"]).select(
+    return hires.distinct().select(
         "source_file", "line_number", "id", "name", "datetime", "department_id", "job_id", "landed_at"
     )
 
@@ -261,7 +261,7 @@ def sample_rejects_for_review(
         read_table(spark, base_dir, "departments"),
         read_table(spark, base_dir, "jobs"),
     )
-    log = reject_rows(classify_hires(inputs.hires, inputs.departments, inputs.jobs, as_of))
+    log = reject_rows(inputs.classified(as_of))
     return sample_per_group(log, "error_reason", n, seed)
 
 
@@ -300,36 +300,28 @@ def dimension_reject_impact(
     rows in the join.
     """
     inputs = HiringInputs.read(spark, base_dir)
-    classified = classify_hires(inputs.hires, inputs.departments, inputs.jobs, as_of)
-    frames = []
-    for spec, reason, raw in (
-        (DEPARTMENTS, DEPARTMENT_NOT_FOUND, inputs.departments_raw),
-        (JOBS, JOB_NOT_FOUND, inputs.jobs_raw),
-    ):
-        orphans = (
-            classified.where(F.col("error_reason") == reason)
-            .groupBy(_match_key(spec.key).alias("_match"))
-            .agg(F.count(F.lit(1)).alias("orphaned_hires"))
-        )
-        rejected = (
-            classify_dimension(raw, spec)
-            .where(F.col("error_reason").isNotNull())
-            .select(
+    dimension = F.when(F.col("error_reason") == DEPARTMENT_NOT_FOUND, DEPARTMENTS.name).otherwise(JOBS.name)
+    key = F.when(dimension == DEPARTMENTS.name, _match_key(DEPARTMENTS.key)).otherwise(_match_key(JOBS.key))
+    orphans = (
+        inputs.classified(as_of)
+        .where(F.col("error_reason").isin(DEPARTMENT_NOT_FOUND, JOB_NOT_FOUND))
+        .groupBy(dimension.alias("dimension"), key.alias("_match"))
+        .agg(F.count(F.lit(1)).alias("orphaned_hires"))
+    )
+    rejected = union_all(
+        [
+            split(classify_dimension(raw, spec))[1].select(
                 F.lit(spec.name).alias("dimension"),
                 F.col(spec.key).alias("key"),
                 F.col(spec.label).alias("label"),
             )
-            .distinct()
-            .withColumn("_match", _match_key("key"))
-        )
-        joined = rejected.join(orphans, "_match", "left").select(
-            "dimension",
-            "key",
-            "label",
-            F.coalesce(F.col("orphaned_hires"), F.lit(0)).cast("bigint").alias("orphaned_hires"),
-        )
-        frames.append(joined)
-    return union_all(frames)
+            for spec, raw in ((DEPARTMENTS, inputs.departments_raw), (JOBS, inputs.jobs_raw))
+        ]
+    ).distinct()
+    joined = rejected.withColumn("_match", _match_key("key")).join(orphans, ["dimension", "_match"], "left")
+    return joined.select(
+        "dimension", "key", "label", F.coalesce("orphaned_hires", F.lit(0).cast("bigint")).alias("orphaned_hires")
+    )
 
 
 def _match_key(c: str):

@@ -11,6 +11,7 @@ Every calendar field is taken in UTC, whatever the session time zone.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,8 @@ from strata.operators.reports import (
 from strata.plans.hiring import (
     DEFAULT_AS_OF,
     DEFAULT_YEAR,
+    DEPARTMENTS,
+    JOBS,
     HiringInputs,
     classify_hires,
     silver_rows,
@@ -45,15 +48,21 @@ DEFAULT_CUTOFF = datetime(2022, 1, 31, tzinfo=UTC)
 # A hire landing more than this many seconds after it happened counts as late.
 LATE_AFTER_SECONDS = 90 * 86_400
 
+BOTH = (DEPARTMENTS.name, JOBS.name)
+
 
 def labelled_hires(
     inputs: HiringInputs,
     as_of: datetime = DEFAULT_AS_OF,
     year: int | None = None,
     extra: tuple[str, ...] = (),
+    labels: Collection[str] = BOTH,
 ) -> DataFrame:
     """Clean hires with department and job labels (the star join).
 
+    Only the dimensions named in ``labels`` are joined for their label, and
+    only those must have unique keys.
+
     With ``year`` only hires of that UTC year are kept, and the raw time
     text is pre-filtered at the scan.  ``extra`` passes raw line columns
     (such as ``landed_at``) through.
@@ -61,7 +70,7 @@ def labelled_hires(
     hires = inputs.hires
     if year is not None:
         hires = hires.where(hire_text_may_fall_in_year("datetime", year))
-    classified = classify_hires(hires, inputs.departments, inputs.jobs, as_of, with_labels=True)
+    classified = classify_hires(hires, inputs.departments, inputs.jobs, as_of, labels)
     clean = classified.where(F.col("error_reason").isNull())
     if year is not None:
         # One reference to the parsed time: the optimizer moves this test
@@ -72,9 +81,8 @@ def labelled_hires(
         "name",
         F.col("hire_time").alias("datetime"),
         F.col("department_key").alias("department_id"),
-        "department",
         F.col("job_key").alias("job_id"),
-        "job",
+        *[spec.label for spec in (DEPARTMENTS, JOBS) if spec.name in labels],
         *extra,
     )
 
@@ -113,7 +121,8 @@ def departments_above_mean(per_department: DataFrame) -> DataFrame:
 
 def star_join(spark: SparkSession, base_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Every clean hire with its department and job labels."""
-    return labelled_hires(HiringInputs.read(spark, base_dir), as_of)
+    star = labelled_hires(HiringInputs.read(spark, base_dir), as_of)
+    return star.select("id", "name", "datetime", "department_id", "department", "job_id", "job")
 
 
 def hires_in_year(
@@ -122,7 +131,7 @@ def hires_in_year(
     """Clean hires of one UTC calendar year, tagged with their quarter."""
     inputs = HiringInputs.read(spark, base_dir)
     hires = inputs.hires.where(hire_text_may_fall_in_year("datetime", year))
-    clean = silver_rows(classify_hires(hires, inputs.departments, inputs.jobs, as_of))
+    clean = silver_rows(inputs.classified(as_of, hires))
     return clean.where(utc_year("datetime") == F.lit(year)).withColumn("quarter", utc_quarter("datetime"))
 
 
@@ -130,7 +139,8 @@ def hires_per_department(
     spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Clean hires of the year per department id and label."""
-    return department_counts(labelled_hires(HiringInputs.read(spark, base_dir), as_of, year))
+    hires = labelled_hires(HiringInputs.read(spark, base_dir), as_of, year, labels=(DEPARTMENTS.name,))
+    return department_counts(hires)
 
 
 def mean_department_hires(
@@ -170,7 +180,7 @@ def departments_above_average_all_years(
     spark: SparkSession, base_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """For each year, departments above that year's mean over hiring departments."""
-    star = labelled_hires(HiringInputs.read(spark, base_dir), as_of)
+    star = labelled_hires(HiringInputs.read(spark, base_dir), as_of, labels=(DEPARTMENTS.name,))
     per_department = department_counts(star, by_year=True)
     return above_group_mean(per_department, ["year"], "hired")
 
@@ -179,8 +189,8 @@ def jobs_above_average(
     spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Jobs filled more often in the year than the mean over filled jobs."""
-    star = labelled_hires(HiringInputs.read(spark, base_dir), as_of, year)
-    per_job = count_rows(star, ["job_id", "job"], "hired").select(
+    hires = labelled_hires(HiringInputs.read(spark, base_dir), as_of, year, labels=(JOBS.name,))
+    per_job = count_rows(hires, ["job_id", "job"], "hired").select(
         F.col("job_id").alias("id"), "job", "hired"
     )
     return above_mean(per_job, "hired").orderBy(F.desc("hired"), F.asc("id"))
@@ -212,7 +222,7 @@ def department_hires_by_year(
     spark: SparkSession, base_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Hires per department id and UTC calendar year."""
-    star = labelled_hires(HiringInputs.read(spark, base_dir), as_of)
+    star = labelled_hires(HiringInputs.read(spark, base_dir), as_of, labels=(DEPARTMENTS.name,))
     per_year = department_counts(star, by_year=True)
     return per_year.select(
         F.col("id").alias("department_id"), "year", "department", "hired"
@@ -224,7 +234,7 @@ def late_landed_hires(
 ) -> DataFrame:
     """Per hire year and quarter: clean hires, and those landing over 90 days late."""
     inputs = HiringInputs.read(spark, base_dir)
-    classified = classify_hires(inputs.hires, inputs.departments, inputs.jobs, as_of)
+    classified = inputs.classified(as_of)
     clean = classified.where(F.col("error_reason").isNull())
     late = (F.unix_micros("landed_at") - F.unix_micros("hire_time")) > F.lit(
         LATE_AFTER_SECONDS * 1_000_000
@@ -303,7 +313,7 @@ def approx_hire_time_quantiles(
     each returned value is one of its hire times.
     """
     inputs = HiringInputs.read(spark, base_dir)
-    classified = classify_hires(inputs.hires, inputs.departments, inputs.jobs, as_of)
+    classified = inputs.classified(as_of)
     clean = classified.where(F.col("error_reason").isNull())
     q = F.percentile_approx("hire_time", [0.25, 0.5, 0.75], accuracy)
     grouped = clean.groupBy(F.col("department_key").alias("department_id")).agg(

@@ -36,6 +36,8 @@ from strata.operators.reports import QUARTERS, above_mean
 from strata.plans.hiring import (
     DEFAULT_AS_OF,
     DEFAULT_YEAR,
+    DEPARTMENTS,
+    JOBS,
     HiringInputs,
     classify_hires,
     reject_rows,
@@ -214,7 +216,7 @@ def _running_report(
 
 def _clean_labelled(rows: DataFrame, inputs: HiringInputs, as_of: datetime) -> DataFrame:
     classified = classify_hires(
-        rows, inputs.departments.pin(), inputs.jobs.pin(), as_of, with_labels=True
+        rows, inputs.departments.pin(), inputs.jobs.pin(), as_of, (DEPARTMENTS.name, JOBS.name)
     )
     return classified.where(F.col("error_reason").isNull())
 
