@@ -243,9 +243,16 @@ def classify_hires(
     label comes along as ``department`` or ``job``; the other lookups use
     distinct accepted keys and never fail.
     """
-    measure(departments, jobs)
     flagged = hire_rule_flags(hires, as_of)
     flagged = flagged.withColumn("rules_ok", all_true(*[F.col(r) for r in RULES]))
+    return check_keys(flagged, departments, jobs, labels)
+
+
+def check_keys(
+    flagged: DataFrame, departments: Dimension, jobs: Dimension, labels: Collection[str] = ()
+) -> DataFrame:
+    """The key part of :func:`classify_hires`, for rows that have ``rules_ok``."""
+    measure(departments, jobs)
     flagged = flagged.withColumns(
         {
             "_department_probe": F.when(F.col("rules_ok"), int_value("department_id")),

@@ -10,8 +10,8 @@ and writes through a sink that survives restarts from its checkpoint:
 * two-sink outputs are written by ``foreachBatch`` into folders partitioned
   by batch id, replacing that batch's partition, so a replayed batch
   overwrites its own earlier attempt instead of adding to it;
-* running reports keep their aggregates in the state store and replace the
-  report table after each batch.
+* running reports keep their aggregates in the state store and write a new
+  version of the report after each batch, so readers always find a whole one.
 
 ``as_of`` is fixed when a job is built, never read from the clock per batch.
 Stateful jobs take ``state_partitions``: the number of state-store
@@ -22,7 +22,7 @@ or per department and day) and the per-batch input, not for a batch job.
 
 from __future__ import annotations
 
-import re
+import uuid
 from contextlib import contextmanager
 from datetime import datetime
 
@@ -43,7 +43,10 @@ from strata.plans.hiring import (
     reject_rows,
     silver_rows,
 )
+from strata.sources import files
 from strata.sources.csv import READ_OPTIONS, text_schema
+from strata.sources.files import path_below
+from strata.sources.tables import TableStore
 
 # Columns of a landed hire row.
 HIRE_ROW_SCHEMA = StructType(
@@ -58,12 +61,20 @@ HIRE_ROW_SCHEMA = StructType(
         StructField("landed_at", TimestampType()),
     ]
 )
+CLEAN_HIRE_SCHEMA = "id int, name string, datetime timestamp, department_id int, job_id int"
+REJECT_SCHEMA = (
+    "id string, name string, datetime timestamp, department_id string, job_id string, "
+    "error_reason string, datetime_raw string"
+)
 HIRE_CSV_HEADER = ("id", "Name", "datetime", "department_id", "job_id")
 
 # Files older than this, relative to the newest file seen, would be skipped
 # by the file source; replays of old deliveries need a wide window.
 _MAX_FILE_AGE = "36500d"
 
+# Versions of a running report that a query leaves for readers still at work.
+KEPT_VERSIONS = 10
+
 _ALLOW_MULTIPLE = "spark.sql.streaming.statefulOperator.allowMultiple"
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -113,7 +124,6 @@ def read_hire_csv_files(
 
     ``source_file`` is each file's path relative to ``landing_root``.
     """
-    root = re.escape(landing_root.rstrip("/").split(":", 1)[-1].lstrip("/"))
     rows = (
         spark.readStream.options(**READ_OPTIONS)
         .option("header", "true")
@@ -122,9 +132,8 @@ def read_hire_csv_files(
         .schema(text_schema(HIRE_CSV_HEADER))
         .csv(f"{landing_root.rstrip('/')}/{pattern}")
     )
-    source = F.regexp_extract(F.input_file_name(), f"{root}/(.*)$", 1)
     return rows.select(
-        source.alias("source_file"),
+        path_below(landing_root).alias("source_file"),
         "id",
         F.col("Name").alias("name"),
         "datetime",
@@ -134,18 +143,23 @@ def read_hire_csv_files(
 
 
 def land_hire_files(
-    rows: DataFrame, bronze_path: str, checkpoint: str, available_now: bool = True
+    rows: DataFrame,
+    store: TableStore,
+    checkpoint: str,
+    table: str = "bronze.hired_employees",
+    available_now: bool = True,
 ) -> StreamingQuery:
-    """Append streamed hire lines to the bronze folder, exactly once per file."""
+    """Append streamed hire lines to a catalog table, exactly once per file."""
+    store.create_layers([table.split(".", 1)[0]])
     writer = (
-        rows.writeStream.format("parquet")
-        .option("path", bronze_path)
+        rows.writeStream.format(store.fmt)
+        .option("path", store.location(table))
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return writer.toTable(table)
 
 
 def _replace_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -187,9 +201,17 @@ def validate_stream(
     return writer.start()
 
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """Rows written by a ``foreachBatch`` sink, without the batch id."""
-    return spark.read.parquet(path).drop("batch_id")
+def read_batches(spark: SparkSession, path: str, schema: str = CLEAN_HIRE_SCHEMA) -> DataFrame:
+    """Rows written by a ``foreachBatch`` sink, without the batch id.
+
+    With its schema declared, a sink that never received a row reads as empty.
+    """
+    return spark.read.schema(schema).parquet(path).drop("batch_id")
+
+
+def read_report(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version of a running report."""
+    return spark.read.parquet(f"{path}/{max(files.names(spark, f'{path}/version-*'))}")
 
 
 def _running_report(
@@ -200,8 +222,18 @@ def _running_report(
     available_now: bool,
     state_partitions: int | None,
 ) -> StreamingQuery:
+    spark, written = report.sparkSession, []
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        finish(batch).write.mode("overwrite").parquet(path)
+        version = f"{path}/version-{batch_id:012d}"
+        if files.exists(spark, version):  # this batch is repeated after a stop
+            return
+        staged = f"{path}/_staging-{uuid.uuid4().hex}"
+        finish(batch).write.parquet(staged)
+        files.rename(spark, staged, version)
+        written.append(version)
+        if len(written) > KEPT_VERSIONS:
+            files.remove(spark, written.pop(0))
 
     writer = (
         report.writeStream.outputMode("complete")
@@ -231,7 +263,7 @@ def quarterly_report_stream(
     available_now: bool = True,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Keep the quarterly report at ``path`` current; replaced after each batch."""
+    """Keep the quarterly report at ``path`` current, see :func:`read_report`."""
     clean = _clean_labelled(rows, inputs, as_of).where(utc_year("hire_time") == F.lit(year))
     q = utc_quarter("hire_time")
     report = clean.groupBy("department", "job").agg(

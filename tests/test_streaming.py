@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.setops import same_multiset
 from strata.plans.hiring import HiringInputs, classify_hires, reject_rows, silver_rows
+from strata.sources.tables import TableStore
 from strata.streaming import hires as streams
 
 # Made-up deliveries: (source_file, landed_at, rows of (id, name, datetime, dept, job)).
@@ -68,7 +69,7 @@ def test_validation_stream_survives_restarts(spark, scratch_dir):
         everything = everything.unionByName(df)
     classified = classify_hires(everything, inputs.departments, inputs.jobs)
     assert same_multiset(streams.read_batches(spark, silver), silver_rows(classified))
-    assert same_multiset(streams.read_batches(spark, log), reject_rows(classified))
+    assert same_multiset(streams.read_batches(spark, log, streams.REJECT_SCHEMA), reject_rows(classified))
 
 
 def _expected_daily(delay_days=7):
@@ -117,18 +118,39 @@ def test_running_reports_equal_batch_reports(spark, scratch_dir):
     os.makedirs(folder)
     deps, jobs = _dims(spark)
     inputs = HiringInputs(None, deps, jobs)
+    reports = {"q": streams.quarterly_report_stream, "r": streams.reject_counts_stream, "a": streams.above_average_stream}
     for seq, d in enumerate(DELIVERIES):
         _write_delivery(spark, folder, seq, d)
-    rows = streams.read_hire_rows(spark, folder, files_per_batch=2)
-    streams.quarterly_report_stream(rows, inputs, f"{scratch_dir}/q", f"{scratch_dir}/c1").awaitTermination()
-    rows = streams.read_hire_rows(spark, folder, files_per_batch=2)
-    streams.reject_counts_stream(rows, inputs, f"{scratch_dir}/r", f"{scratch_dir}/c2").awaitTermination()
-    rows = streams.read_hire_rows(spark, folder, files_per_batch=2)
-    streams.above_average_stream(rows, inputs, f"{scratch_dir}/a", f"{scratch_dir}/c3").awaitTermination()
-    quarterly = {(r["department"], r["job"]): tuple(r)[2:] for r in spark.read.parquet(f"{scratch_dir}/q").collect()}
+        if seq in (1, 3):  # every stream stops and starts again from its checkpoint
+            for name, start in reports.items():
+                rows = streams.read_hire_rows(spark, folder, files_per_batch=2)
+                start(rows, inputs, f"{scratch_dir}/{name}", f"{scratch_dir}/c{name}", state_partitions=2).awaitTermination()
+    quarterly = {(r["department"], r["job"]): tuple(r)[2:] for r in streams.read_report(spark, f"{scratch_dir}/q").collect()}
     assert quarterly == {("Sales", "Clerk"): (4, 0, 0, 0), ("Legal", "Clerk"): (4, 0, 0, 0)}
-    rejects = {r["error_reason"]: r["rejected_rows"] for r in spark.read.parquet(f"{scratch_dir}/r").collect()}
+    rejects = {r["error_reason"]: r["rejected_rows"] for r in streams.read_report(spark, f"{scratch_dir}/r").collect()}
     assert sum(rejects.values()) == 2
     # Both departments hired four: a tie, so nobody is above the mean.
-    above = spark.read.parquet(f"{scratch_dir}/a")
+    above = streams.read_report(spark, f"{scratch_dir}/a")
     assert above.count() == 0 and above.columns == ["id", "department", "hired"]
+
+
+def test_sink_without_clean_rows_reads_as_empty(spark, scratch_dir):
+    folder = f"{scratch_dir}/in"
+    os.makedirs(folder)
+    _write_delivery(spark, folder, 0, ("f", "2021-01-10 00:00:00", [("x", "Bad", None, "1", "1")]))
+    silver, log = f"{scratch_dir}/silver", f"{scratch_dir}/log"
+    rows = streams.read_hire_rows(spark, folder)
+    streams.validate_stream(rows, HiringInputs(None, *_dims(spark)), silver, log, f"{scratch_dir}/c").awaitTermination()
+    assert streams.read_batches(spark, silver).count() == 0
+    assert streams.read_batches(spark, log, streams.REJECT_SCHEMA).count() == 1
+
+
+def test_landed_lines_carry_the_file_name_as_it_is(spark, scratch_dir):
+    folder = f"{scratch_dir}/landing area/in"
+    os.makedirs(folder)
+    with open(f"{folder}/new hires+50%.csv", "w") as out:
+        out.write("id,Name,datetime,department_id,job_id\n1,Ann,2021-01-01T00:00:00,1,1\n")
+    store = TableStore(spark, f"{scratch_dir}/tables")
+    rows = streams.read_hire_csv_files(spark, f"{scratch_dir}/landing area", "in/*.csv")
+    streams.land_hire_files(rows, store, f"{scratch_dir}/c", "bronze.streamed_names").awaitTermination()
+    assert [r["source_file"] for r in store.read("bronze.streamed_names").collect()] == ["in/new hires+50%.csv"]
