@@ -21,8 +21,11 @@ def test_listing_and_manifest(spark, scratch_dir):
             out.write(content)
     listing = list_folder(spark, root)
     rows = {r["file_path"].split("/landing/", 1)[1]: r["size_bytes"] for r in listing.collect()}
-    # The binary file source skips zero-byte files, as documented.
-    assert rows == {"hired_employees/2021/01/02/a.csv": 14, "departments/v1/departments.csv": 8}
+    assert rows == {
+        "hired_employees/2021/01/02/a.csv": 14,
+        "departments/v1/departments.csv": 8,
+        "hired_employees/2021/01/03/empty.csv": 0,
+    }
     relative = listing.selectExpr(
         "concat('landing/', substring_index(file_path, '/landing/', -1)) AS file_path",
         "size_bytes",
