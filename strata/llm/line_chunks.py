@@ -36,8 +36,12 @@ def line_chunks(documents: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) ->
     cut = hashed.select("doc_id", "text_hash", "lines", F.array_compact(is_end).alias("ends"))
     spans = F.transform("ends", lambda end, i: F.struct((F.coalesce(F.get("ends", i - 1), F.lit(-1)) + 1).alias("start"), end.alias("end")))
     chunk = F.array_join(F.slice("lines", F.col("span.start") + 1, F.col("span.end") - F.col("span.start") + 1), "\n")
+    spans = F.filter(spans, lambda s: s["end"] > s["start"])
+    # Explode a finished column: with lambdas inside, Spark would copy all lines for every chunk.
+    # The outer form keeps Spark from deriving a filter that repeats them; the last filter drops its NULL rows.
     return (
-        cut.select("doc_id", "text_hash", "lines", F.explode(F.filter(spans, lambda s: s["end"] > s["start"])).alias("span"))
+        cut.select("doc_id", "text_hash", "lines", spans.alias("spans"))
+        .select("doc_id", "text_hash", "lines", F.explode_outer("spans").alias("span"))
         .select("doc_id", "text_hash", "span.*", chunk.alias("chunk"))
         .where(r"chunk RLIKE '\\S'")
     )
@@ -57,6 +61,15 @@ def repeated_chunks(documents: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK
     return again.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
+def _text_outside(text: str, spans: str) -> Column:
+    """The lines of ``text`` outside all ``spans``, in time linear to the number of lines."""
+    removed = F.flatten(F.transform(spans, lambda s: F.sequence(s["start"], s["end"])))
+    kept = F.array_except(F.sequence(F.lit(0), F.size(_lines(text)) - 1), removed)
+    # The outer transform splits the text once, not once a line.
+    rest = F.transform(F.array(_lines(text)), lambda lines: F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
+    return F.get(rest, F.lit(0))
+
+
 def drop_repeated_chunks(documents: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
     """``documents`` without the repeated chunks; every row and column stays.
 
@@ -67,9 +80,7 @@ def drop_repeated_chunks(documents: DataFrame, lines_per_chunk: int = LINES_PER_
     spans = repeated_chunks(documents, lines_per_chunk).select(F.col("doc_id").alias("id"), "text_hash", "spans")
     rows = documents.select(F.struct("*").alias("row"))
     same = F.col("row.doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("row.text") == F.col("text_hash"))
-    inside = lambda i: F.exists("spans", lambda s: (s["start"] <= i) & (i <= s["end"]))
-    rest = F.array_join(F.filter(_lines("row.text"), lambda line, i: ~inside(i)), "\n")
-    text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(rest)
+    text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(_text_outside("row.text", "spans"))
     return rows.join(spans, same, "left").select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 

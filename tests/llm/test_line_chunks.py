@@ -36,3 +36,13 @@ def test_odd_rows(spark):
     got = sorted(map(tuple, drop_repeated_chunks(documents).collect()), key=str)
     assert [r for r in got if r[0] != 8] == sorted([r for r in rows if r[0] != 8], key=str)
     assert drop_repeated_chunks(documents.limit(0)).count() == 0
+
+
+def test_time_grows_with_the_length_of_a_text_not_its_square(spark):
+    text = "\n".join(f"made-up line {i}" for i in range(150_000))
+    documents = spark.createDataFrame([(1, text), (2, text)], "doc_id long, text string")
+    first, second = (r["text"] for r in drop_repeated_chunks(documents).orderBy("doc_id").collect())
+    assert first == text
+    # Chunks of a single line stay, so some lines of the copy remain, in their order.
+    rest = [int(line.rsplit(" ", 1)[1]) for line in second.split("\n")]
+    assert 0 < len(rest) < 20_000 and rest == sorted(rest)
