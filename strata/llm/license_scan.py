@@ -84,12 +84,23 @@ def notice_in(text: Column | str, vectors, idf: dict[str, float], similarity: fl
     def total(words: Column, worth_of: Column) -> Column:
         return F.aggregate(words, F.lit(0.0), lambda so_far, w: so_far + F.coalesce(F.try_element_at(worth_of, w), F.lit(0.0)))
 
+    def squared_length(words: Column) -> Column:
+        """Of the vector of all words; sorting brings equal words together, so one pass counts them."""
+        square = lambda run: F.pow(run["n"] * F.coalesce(F.try_element_at(worth, run["word"]), other), F.lit(2.0))
+
+        def add(run: Column, word: Column) -> Column:
+            same = run["word"] == word
+            return F.struct(
+                word.alias("word"),
+                F.when(same, run["n"] + 1).otherwise(1).alias("n"),
+                (run["total"] + F.when(same, 0.0).otherwise(square(run))).alias("total"),
+            )
+
+        nothing = F.struct(F.lit("").alias("word"), F.lit(0).alias("n"), F.lit(0.0).alias("total"))
+        return F.aggregate(F.sort_array(words), nothing, add, lambda run: run["total"] + square(run))
+
     def best(words: Column) -> Column:
-        weight = lambda w: F.coalesce(F.try_element_at(worth, w), other)
-        squares = F.transform(
-            F.array_distinct(words), lambda t: F.pow(F.size(F.filter(words, lambda w: w == t)) * weight(t), F.lit(2.0))
-        )
-        length = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, x: so_far + x))
+        length = F.sqrt(squared_length(words))
         scores = []
         for name, vector in vectors:
             dot = total(words, _map({t: w * idf[t] for t, w in vector.items()}))

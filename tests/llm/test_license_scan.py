@@ -45,3 +45,10 @@ def test_lines_without_a_heavy_word_cannot_be_similar():
     vector = {"a": 0.8, "b": 0.5, "c": (1 - 0.89) ** 0.5}
     needed = heaviest_words(vector, 0.6)
     assert needed == {"a", "b"} and sum(w * w for t, w in vector.items() if t not in needed) < 0.36
+
+
+def test_a_very_long_line(spark):
+    words = " ".join(f"word{i}" for i in range(100_000))  # made up, all different
+    rows = [(1, "a/x", f"Released under the MIT License. {words}"), (2, "a/y", f"{words}\nReleased under the MIT License.")]
+    found = scan_licenses(spark.createDataFrame(rows, "file_id long, path string, text string")).collect()
+    assert {r["file_id"]: r["license"] for r in found} == {1: None, 2: "MIT"}
