@@ -1,9 +1,9 @@
-"""Remove passages of several lines that documents share, by content-defined chunks.
+"""Remove passages of several lines that documents share.
 
-A rolling hash over the last two line hashes decides where a chunk of lines
-ends.  The same lines are therefore cut in the same places, whatever stands
-before them.  A chunk of two or more lines that occurred before, in a document
-with a smaller id or further up, is removed once its text is found equal.
+A window of two lines slides over every text, so a shared passage is found
+whole wherever it starts and whatever stands around it.  Each window that
+occurred before, in a document with a smaller id or further up, is removed.
+The first occurrence of every line therefore stays.
 """
 
 from __future__ import annotations
@@ -11,73 +11,70 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.stored import stored
 from strata.sources.given import read_table
 
-LINES_PER_CHUNK = 4
-
 
 def _lines(text: Column | str) -> Column:
     return F.split(text, "\n", -1)
 
 
-def line_chunks(documents: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
-    """``doc_id, text_hash, start, end, chunk`` of every chunk of two or more lines.
+def _digest(value: Column) -> Column:
+    """SHA-256: texts with equal digests are taken to be equal."""
+    return F.unhex(F.sha2(value, 256))
+
 
-    ``start`` and ``end`` count lines from 0.  A chunk has about
-    ``lines_per_chunk`` lines; chunks of blank lines are left out.
+def line_pairs(documents: DataFrame) -> DataFrame:
+    """``doc_id, text_hash, start, end, pair`` of every line with text and the next such line.
+
+    ``start`` and ``end`` count lines from 0.  ``pair`` is a digest of both
+    lines and of the number of blank lines between them.
     """
-    lines = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), _lines("text").alias("lines"))
-    hashed = lines.withColumn("hashes", F.transform("lines", lambda line: F.xxhash64(line)))
-    # A hash of the pair, not a sum, so that ANSI mode sees no overflow.
-    rolled = F.transform("hashes", lambda h, i: F.xxhash64(F.get("hashes", i - 1), h))
-    last = F.size("lines") - 1
-    is_end = F.transform(rolled, lambda r, i: F.when((F.pmod(r, F.lit(lines_per_chunk)) == 0) | (i == last), i))
-    cut = hashed.select("doc_id", "text_hash", "lines", F.array_compact(is_end).alias("ends"))
-    spans = F.transform("ends", lambda end, i: F.struct((F.coalesce(F.get("ends", i - 1), F.lit(-1)) + 1).alias("start"), end.alias("end")))
-    chunk = F.array_join(F.slice("lines", F.col("span.start") + 1, F.col("span.end") - F.col("span.start") + 1), "\n")
-    spans = F.filter(spans, lambda s: s["end"] > s["start"])
-    # Explode a finished column: with lambdas inside, Spark would copy all lines for every chunk.
-    # The outer form keeps Spark from deriving a filter that repeats them; the last filter drops its NULL rows.
+    line = F.transform(_lines("text"), lambda x, i: F.struct(i.alias("at"), F.when(x.rlike(r"\S"), _digest(x)).alias("digest")))
+    full = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.filter(line, lambda x: x["digest"].isNotNull()).alias("full"))
+
+    def pair(a: Column, b: Column) -> Column:
+        gap = (b["at"] - a["at"]).cast("string").cast("binary")
+        return F.struct(a["at"].alias("start"), b["at"].alias("end"), _digest(F.concat(a["digest"], b["digest"], gap)).alias("pair"))
+
+    following = F.slice("full", F.lit(2), F.greatest(F.size("full") - 1, F.lit(0)))
+    # The last line has no next one. The outer form keeps Spark from deriving a filter that repeats the work.
     return (
-        cut.select("doc_id", "text_hash", "lines", spans.alias("spans"))
-        .select("doc_id", "text_hash", "lines", F.explode_outer("spans").alias("span"))
-        .select("doc_id", "text_hash", "span.*", chunk.alias("chunk"))
-        .where(r"chunk RLIKE '\\S'")
+        full.select("doc_id", "text_hash", F.zip_with("full", following, pair).alias("pairs"))
+        .select("doc_id", "text_hash", F.explode_outer("pairs").alias("at"))
+        .select("doc_id", "text_hash", "at.*")
+        .where("pair IS NOT NULL")
     )
 
 
-def repeated_chunks(documents: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
-    """``doc_id, text_hash, spans``: the chunks of each document to be removed.
-
-    Hashes only find the chunks worth comparing; the last join compares texts.
-    """
-    chunks = line_chunks(documents, lines_per_chunk).withColumn("chunk_hash", F.xxhash64("chunk"))
-    shared = chunks.groupBy("chunk_hash").count().where("count > 1").select("chunk_hash")
-    place = F.struct("doc_id", "start")
-    candidates = stored(chunks.join(shared, "chunk_hash"), "chunks")
-    first = candidates.groupBy("chunk_hash", "chunk").agg(F.min(place).alias("first"))
-    again = candidates.join(first, ["chunk_hash", "chunk"]).where(~place.eqNullSafe(F.col("first")))
+def repeated_lines(documents: DataFrame) -> DataFrame:
+    """``doc_id, text_hash, spans``: the lines of each document to be removed."""
+    pairs = line_pairs(documents)
+    place = F.struct("doc_id", "text_hash", "start", "end")
+    first = pairs.groupBy("pair").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select("pair", "first")
+    same_text = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
+    # Of one line repeated at once, the second pair shares a line with the first and has to stay.
+    again = pairs.join(first, "pair").where(~(same_text & (F.col("start") <= F.col("first.end"))))
     return again.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
 def _text_outside(text: str, spans: str) -> Column:
-    """The lines of ``text`` outside all ``spans``, in time linear to the number of lines."""
+    """The lines of ``text`` outside all ``spans``, in time linear to the number of lines; empty if only blank ones are left."""
     removed = F.flatten(F.transform(spans, lambda s: F.sequence(s["start"], s["end"])))
     kept = F.array_except(F.sequence(F.lit(0), F.size(_lines(text)) - 1), removed)
-    # The outer transform splits the text once, not once a line.
+    # The outer transforms split and join the text once, not once a line or use.
     rest = F.transform(F.array(_lines(text)), lambda lines: F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
-    return F.get(rest, F.lit(0))
+    return F.get(F.transform(rest, lambda x: F.when(x.rlike(r"\S"), x).otherwise("")), F.lit(0))
 
 
-def drop_repeated_chunks(documents: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
-    """``documents`` without the repeated chunks; every row and column stays.
+def drop_repeated_chunks(documents: DataFrame) -> DataFrame:
+    """``documents`` without passages of two or more lines that occurred before; every row and column stays.
 
-    The first occurrence of a chunk is kept.  Rows that share both id and text
-    count as one document and are changed alike; a NULL id comes before all
-    others.  NULL and empty texts stay as they are.
+    Blank lines do not count as lines of a passage, but those inside it go
+    with it.  Rows that share both id and text count as one document and are
+    changed alike; a NULL id comes before all others.  NULL and empty texts
+    stay as they are.
     """
-    spans = repeated_chunks(documents, lines_per_chunk).select(F.col("doc_id").alias("id"), "text_hash", "spans")
+    spans = repeated_lines(documents).select(F.col("doc_id").alias("id"), "text_hash", "spans")
     rows = documents.select(F.struct("*").alias("row"))
     same = F.col("row.doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("row.text") == F.col("text_hash"))
     text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(_text_outside("row.text", "spans"))

@@ -1,8 +1,23 @@
-"""Removing repeated chunks of lines, against a plain restatement on made-up texts."""
+"""Removing repeated passages of lines, against a plain restatement on made-up texts."""
 
 import random
 
-from strata.llm.line_chunks import drop_repeated_chunks, line_chunks
+import pytest
+
+from strata.llm.line_chunks import drop_repeated_chunks
+
+
+def without_repeats(texts: dict[int, str]) -> dict[int, str]:
+    """Cut every two neighbouring lines that occurred before, in the order of ids."""
+    seen, result = set(), {}
+    for i, text in sorted(texts.items()):
+        lines, removed = text.split("\n"), set()
+        for n, pair in enumerate(zip(lines, lines[1:])):
+            if pair in seen:
+                removed |= {n, n + 1}
+            seen.add(pair)
+        result[i] = "\n".join(x for n, x in enumerate(lines) if n not in removed)
+    return result
 
 
 def test_equals_a_plain_restatement(spark):
@@ -14,21 +29,33 @@ def test_equals_a_plain_restatement(spark):
         own = [line() for _ in range(draw.randint(0, 9))]
         texts[i] = "\n".join(own + draw.choice([[], *shared]) + [line()])
     documents = spark.createDataFrame([(i, t, "x") for i, t in texts.items()], "doc_id long, text string, chunk string")
-    chunks = line_chunks(documents).collect()
-    seen, removed = set(), {}
-    for c in sorted(chunks, key=lambda c: (c["doc_id"], c["start"])):
-        lines = texts[c["doc_id"]].split("\n")[c["start"] : c["end"] + 1]
-        assert "\n".join(lines) == c["chunk"] and len(lines) > 1
-        if c["chunk"] in seen:
-            removed.setdefault(c["doc_id"], set()).update(range(c["start"], c["end"] + 1))
-        seen.add(c["chunk"])
-    assert len(removed) > 20
-    expected = {i: "\n".join(x for n, x in enumerate(t.split("\n")) if n not in removed.get(i, ())) for i, t in texts.items()}
+    expected = without_repeats(texts)
+    assert sum(expected[i] != texts[i] for i in texts) > 20
     result = drop_repeated_chunks(documents)
     assert result.columns == documents.columns
     assert {r["doc_id"]: r["text"] for r in result.collect()} == expected
 
 
+@pytest.mark.parametrize("length", [2, 3, 4, 5, 8, 10])
+def test_a_shared_passage_goes_whole_and_its_neighbours_stay(spark, length):
+    rows, expected = [], {}
+    for n in range(20):
+        passage = [f"passage {n} line {i}" for i in range(length)]
+        for copy in range(3):
+            before, after = f"before {n} {copy}", f"after {n} {copy}"
+            rows.append((3 * n + copy, "\n".join([before, *passage, after])))
+            expected[3 * n + copy] = "\n".join([before, *(passage if copy == 0 else []), after])
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    assert dict(map(tuple, drop_repeated_chunks(documents).collect())) == expected
+
+
+def test_blank_and_equal_lines(spark):
+    rows = [(1, "\na\n\nb\n"), (2, "\na\n\nb\n"), (3, "a\n\nc"), (4, "x\nx\nx"), (5, "y\ny\ny\ny\nz"), (6, "a\nb"), (7, "p\nq"), (7, "p\nq\nr")]
+    got = sorted(map(tuple, drop_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()))
+    assert got[:6] == [(1, "\na\n\nb\n"), (2, ""), (3, "a\n\nc"), (4, "x\nx\nx"), (5, "y\ny\nz"), (6, "a\nb")]
+    assert got[6:] in ([(7, ""), (7, "p\nq\nr")], [(7, "p\nq"), (7, "r")])
+
+
 def test_odd_rows(spark):
     passage = "\n".join(f"line {i}" for i in range(40))
     rows = [(None, None), (1, None), (2, ""), (3, "\n" * 50), (4, "\n" * 50), (5, passage), (5, passage), (6, "one line"), (7, "one line"), (8, "z\n" * 30_000)]
@@ -42,7 +69,4 @@ def test_time_grows_with_the_length_of_a_text_not_its_square(spark):
     text = "\n".join(f"made-up line {i}" for i in range(150_000))
     documents = spark.createDataFrame([(1, text), (2, text)], "doc_id long, text string")
     first, second = (r["text"] for r in drop_repeated_chunks(documents).orderBy("doc_id").collect())
-    assert first == text
-    # Chunks of a single line stay, so some lines of the copy remain, in their order.
-    rest = [int(line.rsplit(" ", 1)[1]) for line in second.split("\n")]
-    assert 0 < len(rest) < 20_000 and rest == sorted(rest)
+    assert first == text and second == ""
