@@ -1,9 +1,12 @@
 """Find the licence of every file: from a notice in it, or from its folder's licence file.
 
-Each line of a file is compared with licence notices by the cosine of their
-TF-IDF vectors.  A line can only be similar enough if it has one of a notice's
-heaviest words, so few lines need a vector.  Files without a notice take over
-the licence of the nearest folder above them that has a licence file.
+A notice of n words is compared with runs of n words of a file, by the cosine
+of their TF-IDF vectors.  A run can only be similar enough if it has one of the
+notice's heaviest words, so runs are laid only around those.  Line breaks and
+what else stands in the file do not matter.  Equal texts are compared once.
+
+Files without a notice take over the licence of the nearest folder above them
+that has a licence file.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MIN_SIMILARITY = 0.6
+LONG_TEXT = 60  # words; longer notices are looked up by few words, which stand in them once
 LICENSE_FILES = r"(?i)^(un)?licen[sc]e|^copying|^notice"
 
 #: Licences by their SPDX identifier, each with a usual notice.
@@ -38,31 +42,38 @@ _WORD = r"[\p{L}\p{N}]+(?:\.\p{N}+)*"  # keeps version numbers whole
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(f"({_WORD})"), F.lit(1))
+    """Lower-case words; ``v2.0`` and ``GPLv2`` are read as ``version 2`` and ``gpl version 2``."""
+    plain = F.regexp_replace(F.lower(text), r"(?<![\p{L}\p{N}])(l?a?gpl)?v\.? ?(?=\p{N})", "$1 version ")
+    return F.regexp_extract_all(F.regexp_replace(plain, r"(?<=\p{N})\.0(?![\p{N}.]*\p{N})", ""), F.lit(f"({_WORD})"), F.lit(1))
+
+
+def _frequency(n: int) -> float:
+    """Of a word that occurs ``n`` times; grows slowly, or common words would make all long texts similar."""
+    return 1 + math.log(n)
 
 
-def _weights(files: DataFrame, notices: list[tuple[str, str]]) -> tuple[list[tuple[str, dict[str, float]]], dict[str, float]]:
+def _weights(files: DataFrame, notices: list[list[str]]) -> tuple[list[dict[str, float]], dict[str, float]]:
     """Each notice as a vector of length 1, and how much each of its words tells.
 
-    A word tells more the fewer lines of all files have it; only the counts of
-    the notices' words reach the driver.
+    A word tells more the fewer files have it; only the counts of the
+    notices' words reach the driver.
     """
-    counted = [(name, Counter(re.findall(r"[^\W_]+(?:\.\d+)*", text.lower()))) for name, text in notices]
-    terms = sorted({t for _, words in counted for t in words})
-    lines = files.select(F.explode(F.split("text", "\n")).alias("line"))
-    # The line itself is counted under an empty word.
-    held = lines.select(F.explode(F.concat(F.array(F.lit("")), F.array_intersect(_words(F.col("line")), F.lit(terms)))).alias("term"))
-    seen = dict(held.groupBy("term").count().collect())
+    terms = sorted({t for words in notices for t in words})
+    known = files.sparkSession.createDataFrame([("",), *((t,) for t in terms)], "term string")
+    # The file itself is counted under an empty word.
+    held = files.select(F.explode(F.concat(F.array(F.lit("")), F.array_distinct(F.coalesce(_words(F.col("text")), F.array().cast("array<string>"))))).alias("term"))
+    seen = dict(held.join(F.broadcast(known), "term").groupBy("term").count().collect())
     idf = {t: 1 + math.log((1 + seen.get("", 0)) / (1 + seen.get(t, 0))) for t in terms}
     vectors = []
-    for name, words in counted:
-        length = math.sqrt(sum((n * idf[t]) ** 2 for t, n in words.items()))
-        vectors.append((name, {t: n * idf[t] / length for t, n in words.items()}))
+    for words in notices:
+        vector = {t: _frequency(n) * idf[t] for t, n in Counter(words).items()}
+        length = math.sqrt(sum(w * w for w in vector.values()))
+        vectors.append({t: w / length for t, w in vector.items()})
     return vectors, idf
 
 
 def heaviest_words(vector: dict[str, float], similarity: float) -> set[str]:
-    """Words of which a line needs at least one to reach ``similarity``: the others are too light together."""
+    """Words of which a run needs at least one to reach ``similarity``: the others are too light together."""
     rest, needed = 1.0, set()
     for term, weight in sorted(vector.items(), key=lambda x: (-x[1], x[0])):
         if rest < similarity**2 - 1e-9:
@@ -72,44 +83,73 @@ def heaviest_words(vector: dict[str, float], similarity: float) -> set[str]:
     return needed
 
 
-def _map(values: dict[str, float]) -> Column:
-    return F.create_map(*(F.lit(x) for pair in values.items() for x in pair))
-
-
-def notice_in(text: Column | str, vectors, idf: dict[str, float], similarity: float) -> Column:
-    """``score, license`` of the line that is most similar to a notice, or NULL."""
-    anchors = sorted(set().union(*(heaviest_words(v, similarity) for _, v in vectors)))
-    worth, other = _map(idf), F.lit(max(idf.values()))  # a word of no notice is taken to be rare
-
-    def total(words: Column, worth_of: Column) -> Column:
-        return F.aggregate(words, F.lit(0.0), lambda so_far, w: so_far + F.coalesce(F.try_element_at(worth_of, w), F.lit(0.0)))
+def _anchors(words: list[str], vector: dict[str, float], similarity: float) -> set[str]:
+    """Words around which runs are compared with a notice."""
+    if len(words) <= LONG_TEXT:
+        return heaviest_words(vector, similarity)
+    once = [t for t, n in Counter(words).items() if n == 1]
+    return set(sorted(once, key=lambda t: (-vector[t], -len(t), t))[:5])
 
-    def squared_length(words: Column) -> Column:
-        """Of the vector of all words; sorting brings equal words together, so one pass counts them."""
-        square = lambda run: F.pow(run["n"] * F.coalesce(F.try_element_at(worth, run["word"]), other), F.lit(2.0))
 
-        def add(run: Column, word: Column) -> Column:
-            same = run["word"] == word
-            return F.struct(
-                word.alias("word"),
-                F.when(same, run["n"] + 1).otherwise(1).alias("n"),
-                (run["total"] + F.when(same, 0.0).otherwise(square(run))).alias("total"),
-            )
+def licenses_in(files: DataFrame, notices: list[tuple[str, str]], similarity: float) -> DataFrame:
+    """``digest, own``: for each text with a notice its SHA-256 and ``score, license`` of the best one.
 
-        nothing = F.struct(F.lit("").alias("word"), F.lit(0).alias("n"), F.lit(0.0).alias("total"))
-        return F.aggregate(F.sort_array(words), nothing, add, lambda run: run["total"] + square(run))
-
-    def best(words: Column) -> Column:
-        length = F.sqrt(squared_length(words))
-        scores = []
-        for name, vector in vectors:
-            dot = total(words, _map({t: w * idf[t] for t, w in vector.items()}))
-            scores.append(F.struct((dot / length).alias("score"), F.lit(name).alias("license")))
-        return F.array_max(F.array(*scores))
-
-    lines = F.filter(F.transform(F.split(text, "\n"), _words), lambda words: F.arrays_overlap(words, F.lit(anchors)))
-    found = F.array_max(F.transform(lines, best))
-    return F.when(found["score"] >= similarity, found)
+    A notice's version numbers must occur in the run.  A whole licence text
+    counts before the shorter notices that stand in it.
+    """
+    spark = files.sparkSession
+    split = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(notices)], "i int, text string")
+    words = [r[0] for r in split.orderBy("i").select(_words(F.col("text"))).collect()]
+    vectors, idf = _weights(files, words)
+    places: dict[str, list[str]] = {}
+    for i, (run, vector) in enumerate(zip(words, vectors)):
+        for term in _anchors(run, vector, similarity):
+            places.setdefault(term, []).append(f"{i} {run.index(term)} {len(run)}")
+    anchors = F.create_map(*(F.lit(x) for term, where in places.items() for x in (term, ",".join(where))))
+
+    # Each step is a finished column, so that no lambda repeats the work of the one before.
+    texts = files.select(F.sha2("text", 256).alias("digest"), _words(F.col("text")).alias("words"))
+    texts = texts.where(F.arrays_overlap("words", F.lit(sorted(places)))).dropDuplicates(["digest"])
+    hit = F.transform("words", lambda w, at: F.struct(at.alias("at"), F.try_element_at(anchors, w).alias("where")))
+    hits = texts.select("digest", "words", F.filter(hit, lambda h: h["where"].isNotNull()).alias("hits"))
+
+    def starts(h: Column) -> Column:
+        def start(where: Column) -> Column:
+            part = F.split(where, " ")
+            first = F.greatest(h["at"] - part[1].cast("int"), F.lit(0))
+            return F.struct(part[0].cast("int").alias("notice"), first.alias("first"), (first + part[2].cast("int") - 1).alias("last"))
+
+        return F.transform(F.split(h["where"], ","), start)
+
+    laid = hits.select("digest", "words", F.array_distinct(F.flatten(F.transform("hits", starts))).alias("runs"))
+    run = lambda r: F.struct(
+        r["notice"].alias("notice"),
+        r["first"].alias("first"),
+        F.transform(F.sequence(r["first"], F.least(r["last"], F.size("words") - 1)), lambda i: F.get("words", i)).alias("run"),
+    )
+    runs = laid.select("digest", F.transform("runs", run).alias("runs")).select("digest", F.explode("runs").alias("r")).select("digest", "r.*")
+
+    table = [(i, t, idf[t], w, t[0].isdigit() and len(words[i]) <= LONG_TEXT) for i, v in enumerate(vectors) for t, w in v.items()]
+    weights = spark.createDataFrame(table, "notice int, word string, idf double, weight double, version boolean")
+    worth = spark.createDataFrame(list(idf.items()), "word string, worth double")
+    names = [(i, name, len(run) > 10 * LONG_TEXT, sum(t[0].isdigit() for t in set(run)) if len(run) <= LONG_TEXT else 0) for i, ((name, _), run) in enumerate(zip(notices, words))]
+    named = spark.createDataFrame(names, "notice int, license string, whole boolean, versions int")
+    value = (1 + F.log("n")) * F.coalesce("worth", F.lit(max(idf.values())))  # a word of no notice is taken to be rare
+    scores = (
+        runs.select("digest", "notice", "first", F.explode("run").alias("word"))
+        .groupBy("digest", "notice", "first", "word").agg(F.count("*").alias("n"))
+        .join(F.broadcast(worth), "word", "left")
+        .join(F.broadcast(weights), ["notice", "word"], "left")
+        .groupBy("digest", "notice", "first")
+        .agg(
+            (F.sum(value * F.coalesce("weight", F.lit(0.0))) / F.sqrt(F.sum(value * value))).alias("score"),
+            F.count_if("version").alias("found"),
+        )
+        .join(F.broadcast(named), "notice")
+        .where((F.round("score", 9) >= similarity) & (F.col("found") == F.col("versions")))
+    )
+    best = F.max(F.struct("whole", F.round("score", 9).alias("score"), "license"))
+    return scores.groupBy("digest").agg(best.alias("best")).select("digest", F.struct("best.score", "best.license").alias("own"))
 
 
 def scan_licenses(
@@ -122,9 +162,9 @@ def scan_licenses(
     several licence files in a folder the most similar counts.  Rows with a
     NULL path inherit nothing, and repeated rows each get a result.
     """
-    vectors, idf = _weights(files, notices)
     folder = F.regexp_replace("path", "/?[^/]*$", "")
-    scanned = files.select("file_id", "path", folder.alias("folder"), notice_in("text", vectors, idf, similarity).alias("own"))
+    placed = files.select("file_id", "path", folder.alias("folder"), F.sha2("text", 256).alias("digest"))
+    scanned = placed.join(licenses_in(files, notices, similarity), "digest", "left")
     name = F.regexp_extract("path", "([^/]*)$", 1)
     licensed = (
         scanned.where(name.rlike(LICENSE_FILES) & F.col("own").isNotNull())

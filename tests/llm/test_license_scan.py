@@ -51,4 +51,11 @@ def test_a_very_long_line(spark):
     words = " ".join(f"word{i}" for i in range(100_000))  # made up, all different
     rows = [(1, "a/x", f"Released under the MIT License. {words}"), (2, "a/y", f"{words}\nReleased under the MIT License.")]
     found = scan_licenses(spark.createDataFrame(rows, "file_id long, path string, text string")).collect()
-    assert {r["file_id"]: r["license"] for r in found} == {1: None, 2: "MIT"}
+    assert {r["file_id"]: r["license"] for r in found} == {1: "MIT", 2: "MIT"}
+
+
+def test_a_notice_inside_a_text_without_line_breaks(spark):
+    words = " ".join(f"word{i}" for i in range(300))  # made up
+    rows = [(1, "a/x.min.js", f"/*! tool v3.1 | Released under the MIT License. | (c) the authors */ {words}"), (2, "b/y", f"{words} licensed under the Apache License,\n * Version 2.0 {words}")]
+    found = scan_licenses(spark.createDataFrame(rows, "file_id long, path string, text string")).collect()
+    assert {r["file_id"]: r["license"] for r in found} == {1: "MIT", 2: "Apache-2.0"}
