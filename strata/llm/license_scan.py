@@ -14,28 +14,68 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MIN_SIMILARITY = 0.6
 LONG_TEXT = 60  # words; longer notices are looked up by few words, which stand in them once
+LONG_SIMILARITY = 0.85  # for those, since any two long texts share many words
 LICENSE_FILES = r"(?i)^(un)?licen[sc]e|^copying|^notice"
 
-#: Licences by their SPDX identifier, each with a usual notice.
+#: Words that tell one licence from another; a run must have those of a short notice, and its version numbers.
+NAMES = set("affero agpl apache attribution bsd cc gnu gpl lesser lgpl library mit mozilla nc nd noncommercial noderivatives sa sharealike".split())
+
+_GNU = {"GPL": "General", "LGPL": "Lesser General", "AGPL": "Affero General"}
+_GNU_VERSIONS = [("GPL", "1.0"), ("GPL", "2.0"), ("GPL", "3.0"), ("LGPL", "2.1"), ("LGPL", "3.0"), ("AGPL", "3.0")]
+_CREATIVE_COMMONS = {"NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
+
+
+def _gnu_notices(short: str, version: str) -> list[tuple[str, str]]:
+    name, only, later = f"GNU {_GNU[short]} Public License", f"{short}-{version}-only", f"{short}-{version}-or-later"
+    free = "is free software: you can redistribute it and/or modify it under the terms of the"
+    published = "as published by the Free Software Foundation"
+    return [
+        (only, f"{name} Version {version}"),
+        (only, f"This work is licensed under the {name}, version {version}."),
+        (only, f"Licensed under the {short} version {version}"),
+        (only, f"This program {free} {name} version {version} {published}."),
+        (later, f"{name} version {version} or any later version"),
+        (later, f"This program {free} {name} {published}, either version {version} of the License, or (at your option) any later version."),
+    ]
+
+
+def _creative_commons_notices(parts: str) -> list[tuple[str, str]]:
+    terms = parts.split()
+    short, long = "-".join(["BY", *terms]), "-".join(["Attribution", *(_CREATIVE_COMMONS[t] for t in terms)])
+    return [
+        (f"CC-{short}-4.0", f"Licensed under CC {short} 4.0."),
+        (f"CC-{short}-4.0", f"Creative Commons {long} 4.0 International"),
+    ]
+
+
+def _license_texts() -> list[tuple[str, str]]:
+    """The full texts beside this module, each named by its SPDX identifier."""
+    texts = {f.stem: f.read_text("utf-8") for f in sorted((Path(__file__).parent / "licenses").glob("*.txt"))}
+    # The Affero licence differs from the GPL in its name and in section 13, which is too short to matter here.
+    affero = re.sub(r"(?i)GNU General Public", "GNU Affero General Public", texts["GPL-3.0-only"])
+    return [*texts.items(), ("AGPL-3.0-only", affero)]
+
+
+#: Licences by their SPDX identifier, each with a usual notice, header or its whole text.
 NOTICES = [
+    ("Apache-2.0", "Apache License Version 2.0"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "you may not use this file except in compliance with the License"),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("GPL-2.0-only", "This program is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    ("LGPL-2.1-only", "Licensed under the GNU Lesser General Public License, version 2.1."),
     ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
+    ("MIT", "Licensed under the MIT License."),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("LGPL-2.0-only", "GNU Library General Public License Version 2"),
+    *(notice for short, version in _GNU_VERSIONS for notice in _gnu_notices(short, version)),
+    *(notice for parts in ("", "NC", "SA", "ND", "NC SA", "NC ND") for notice in _creative_commons_notices(parts)),
+    *_license_texts(),
 ]
 
 _WORD = r"[\p{L}\p{N}]+(?:\.\p{N}+)*"  # keeps version numbers whole
@@ -94,8 +134,8 @@ def _anchors(words: list[str], vector: dict[str, float], similarity: float) -> s
 def licenses_in(files: DataFrame, notices: list[tuple[str, str]], similarity: float) -> DataFrame:
     """``digest, own``: for each text with a notice its SHA-256 and ``score, license`` of the best one.
 
-    A notice's version numbers must occur in the run.  A whole licence text
-    counts before the shorter notices that stand in it.
+    A longer notice tells more than a short one, so that a licence's text
+    counts before the notices that stand in it.
     """
     spark = files.sparkSession
     split = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(notices)], "i int, text string")
@@ -129,11 +169,13 @@ def licenses_in(files: DataFrame, notices: list[tuple[str, str]], similarity: fl
     )
     runs = laid.select("digest", F.transform("runs", run).alias("runs")).select("digest", F.explode("runs").alias("r")).select("digest", "r.*")
 
-    table = [(i, t, idf[t], w, t[0].isdigit() and len(words[i]) <= LONG_TEXT) for i, v in enumerate(vectors) for t, w in v.items()]
-    weights = spark.createDataFrame(table, "notice int, word string, idf double, weight double, version boolean")
+    needed = [{t for t in run if len(run) <= LONG_TEXT and (t in NAMES or t[0].isdigit())} for run in words]
+    table = [(i, t, w, t in needed[i]) for i, v in enumerate(vectors) for t, w in v.items()]
+    weights = spark.createDataFrame(table, "notice int, word string, weight double, needed boolean")
     worth = spark.createDataFrame(list(idf.items()), "word string, worth double")
-    names = [(i, name, len(run) > 10 * LONG_TEXT, sum(t[0].isdigit() for t in set(run)) if len(run) <= LONG_TEXT else 0) for i, ((name, _), run) in enumerate(zip(notices, words))]
-    named = spark.createDataFrame(names, "notice int, license string, whole boolean, versions int")
+    least = [similarity if len(run) <= LONG_TEXT else max(similarity, LONG_SIMILARITY) for run in words]
+    names = [(i, name, math.log(1 + len(words[i])), least[i], len(needed[i])) for i, (name, _) in enumerate(notices)]
+    named = spark.createDataFrame(names, "notice int, license string, telling double, least double, names int")
     value = (1 + F.log("n")) * F.coalesce("worth", F.lit(max(idf.values())))  # a word of no notice is taken to be rare
     scores = (
         runs.select("digest", "notice", "first", F.explode("run").alias("word"))
@@ -143,12 +185,12 @@ def licenses_in(files: DataFrame, notices: list[tuple[str, str]], similarity: fl
         .groupBy("digest", "notice", "first")
         .agg(
             (F.sum(value * F.coalesce("weight", F.lit(0.0))) / F.sqrt(F.sum(value * value))).alias("score"),
-            F.count_if("version").alias("found"),
+            F.count_if("needed").alias("found"),
         )
         .join(F.broadcast(named), "notice")
-        .where((F.round("score", 9) >= similarity) & (F.col("found") == F.col("versions")))
+        .where((F.round("score", 9) >= F.col("least")) & (F.col("found") == F.col("names")))
     )
-    best = F.max(F.struct("whole", F.round("score", 9).alias("score"), "license"))
+    best = F.max(F.struct(F.round(F.col("score") * F.col("telling"), 9), F.round("score", 9).alias("score"), "license"))
     return scores.groupBy("digest").agg(best.alias("best")).select("digest", F.struct("best.score", "best.license").alias("own"))
 
 
