@@ -187,8 +187,13 @@ def is_held_out(doc_id: Column | str = "doc_id") -> Column:
 
 
 def keep_known_languages(documents: DataFrame, min_score: float = 0.3) -> DataFrame:
-    """The documents with a letter whose language is predicted with ``min_score`` or more."""
+    """The documents with a letter whose language is predicted with ``min_score`` or more.
+
+    Without labels to learn from, every document with a letter stays.
+    """
     network = fit(documents.where(~is_held_out()))
+    if not network.languages:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
     found = predicted_language(network, F.col("text"))
     return documents.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))
 

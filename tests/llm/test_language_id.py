@@ -30,3 +30,9 @@ def test_odd_rows(spark):
 def test_without_labels_everything_is_undetermined(spark):
     documents = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
     assert language_id.fit(documents).predict(["some text"]) == [("und", 0.0)]
+
+
+def test_without_labels_every_document_with_a_letter_stays(spark):
+    rows = [(1, "some text", None), (2, "ein Text", None), (3, "12 !?", None), (4, None, None), (5, "", None), (None, "é", None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in language_id.keep_known_languages(documents).collect()} == {1, 2, None}
