@@ -6,7 +6,9 @@ than that, at least one piece must occur unchanged.  All pieces are looked up
 in one pass over a document (Aho-Corasick); around each hit the edit distance
 is measured with Myers' bit-parallel algorithm.
 
-Case, punctuation and white space are ignored on both sides.
+Items under 40 characters would be found by chance with edits; they count
+where they occur unchanged, as whole words.  Case, punctuation and white space
+are ignored on both sides.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from strata.sources.given import read_table
 
 EDITS_PER_CHARACTER = 1 / 15  # fewer edits make longer pieces, which rarely occur by chance
-MIN_CHARACTERS = 40  # shorter items occur by chance
+EDITS_FROM = 40  # characters; shorter items must occur unchanged
 BLOCK_CHARACTERS = 20_000_000  # of items that one search holds in memory
 
 MATCHES = "array<struct<item_id: long, distance: int, start: int>>"
@@ -64,7 +66,7 @@ class ItemSearch:
     """All items of one block, ready to be looked up in texts."""
 
     def __init__(self, items: list[tuple[int, str]], rate: float = EDITS_PER_CHARACTER):
-        self.items = [(i, text, int(len(text) * rate)) for i, text in items]
+        self.items = [(i, text, int(len(text) * rate) if len(text) >= EDITS_FROM else 0) for i, text in items]
         self.automaton = None
 
     def __getstate__(self):
@@ -103,6 +105,10 @@ class ItemSearch:
                 if found.get(n, (1, 0))[0] == 0 or (n, start) in tried:
                     continue
                 tried.add((n, start))
+                if len(item) < EDITS_FROM:
+                    if text[start - 1 : start] in ("", " ") and text[end + 1 : end + 2] in ("", " "):
+                        found[n] = 0, start
+                    continue
                 if start >= 0 and text.startswith(item, start):
                     found[n] = 0, start
                     continue
@@ -113,13 +119,12 @@ class ItemSearch:
         return [(self.items[n][0], *match) for n, match in sorted(found.items())]
 
 
-def searches(benchmark: DataFrame, min_characters: int = MIN_CHARACTERS) -> list[ItemSearch]:
+def searches(benchmark: DataFrame) -> list[ItemSearch]:
     """The items of ``benchmark`` (``item_id, text``) in blocks of bounded size.
 
-    Items that are NULL or shorter than ``min_characters`` are left out, and
-    repeated rows count once.
+    Items without a letter or digit are left out, and repeated rows count once.
     """
-    items = benchmark.select("item_id", plain_text("text").alias("item")).where(F.length("item") >= min_characters).distinct()
+    items = benchmark.select("item_id", plain_text("text").alias("item")).where("item != ''").distinct()
     total = items.agg(F.sum(F.length("item"))).first()[0] or 0
     blocks = total // BLOCK_CHARACTERS + 1
     block = F.pmod(F.xxhash64("item_id", "item"), F.lit(blocks))

@@ -52,7 +52,15 @@ def test_odd_rows(spark, scratch_dir):
     documents.write.parquet(f"{scratch_dir}/documents.parquet")
     benchmark.write.parquet(f"{scratch_dir}/benchmark.parquet")
     found = [tuple(r)[:3] for r in contaminated_documents(spark, scratch_dir).collect()]
-    assert sorted(found, key=str) == [(1, 7, 0), (1, 7, 0), (2, 7, 1), (None, 7, 0)]
+    assert sorted(found, key=str) == sorted([(1, 7, 0), (1, 7, 0), (2, 7, 1), (None, 7, 0), (1, 9, 0), (1, 9, 0), (2, 9, 0), (None, 9, 0)], key=str)
     kept = drop_contaminated(documents, benchmark)
     assert kept.columns == documents.columns and sorted(r["doc_id"] for r in kept.collect()) == [3, 4, 5]
     assert drop_contaminated(documents, benchmark.limit(0)).count() == 7
+
+
+def test_short_items_are_found_unchanged_and_as_whole_words():
+    search = ItemSearch([(1, "who wrote emma"), (2, "art")])
+    assert search.find("who wrote emma") == [(1, 0, 0)]
+    assert search.find("quiz who wrote emma jane austen") == [(1, 0, 5)]
+    assert search.find("who wrote emmas part who wrot emma") == []
+    assert search.find("start party art") == [(2, 0, 12)]
