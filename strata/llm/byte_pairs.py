@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from strata.sources.given import read_table
 
-KNOWN_FRAGMENTS = 300_000
+KNOWN_FRAGMENTS = 400_000
 LONGEST_KNOWN = 64
 AT_ONCE = 1 << 16
 
@@ -42,23 +42,33 @@ def _byte_of_letter() -> dict[str, int]:
 
 
 class FragmentCodec:
-    """Encodes and decodes texts by a tokenizer's definition in JSON."""
+    """Encodes and decodes texts by a tokenizer's definition in JSON.
 
-    def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
-        from tokenizers import Tokenizer
+    The ids of short fragments are remembered.  When too many are known, those
+    that have not come up since the last time this happened are forgotten.
+    """
 
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+    def __init__(self, definition: str):
+        self.definition = definition
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
         content, letters = json.loads(definition), _byte_of_letter()
         entries = {i: bytes(map(letters.__getitem__, entry)) for entry, i in content["model"]["vocab"].items()}
         entries |= {t["id"]: t["content"].encode() for t in content["added_tokens"]}
         self.entries = [entries.get(i, b"") for i in range(max(entries) + 1)]
-        self.certain = self._certain_cuts()
 
-    def _certain_cuts(self) -> np.ndarray:
+    @cached_property
+    def tokenizer(self):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def certain(self) -> np.ndarray:
         """For each pair of bytes, at 256 times the first plus the second, whether a text can be cut between them."""
         cut = np.ones((256, 256), bool)
         data = np.frombuffer(b"".join(self.entries), np.uint8)
@@ -82,19 +92,25 @@ class FragmentCodec:
                 ends.append(len(data))
             yield [data[a:b] for a, b in zip([int(cuts[at - 1]) if at else 0, *ends], ends)]
 
+    def _learn(self, fragments: set[bytes]) -> dict[bytes, bytes]:
+        """The ids of fragments that are not in ``known``."""
+        learned = {f: self.older[f] for f in fragments if f in self.older}
+        new = list(fragments - learned.keys())
+        found = self.tokenizer.encode_batch_fast([f.decode() for f in new], add_special_tokens=False)
+        learned |= {f: np.array(e.ids, "<i4").tobytes() for f, e in zip(new, found)}
+        if len(self.known) > KNOWN_FRAGMENTS:
+            self.known, self.older = {}, self.known
+        self.known.update((f, i) for f, i in learned.items() if len(f) <= LONGEST_KNOWN)
+        return learned
+
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of a whole text; none for NULL."""
         out = []
         for fragments in self.fragments(text) if text else ():
             ids = list(map(self.known.get, fragments))
             if None in ids:
-                new = list({f for f, i in zip(fragments, ids) if i is None})
-                found = self.tokenizer.encode_batch_fast([f.decode() for f in new], add_special_tokens=False)
-                learned = {f: np.array(e.ids, "<i4").tobytes() for f, e in zip(new, found)}
+                learned = self._learn({f for f, i in zip(fragments, ids) if i is None})
                 ids = [learned[f] if i is None else i for f, i in zip(fragments, ids)]
-                if len(self.known) + len(learned) > KNOWN_FRAGMENTS:
-                    self.known.clear()
-                self.known.update((f, i) for f, i in learned.items() if len(f) <= LONGEST_KNOWN)
             out.append(b"".join(ids))
         return np.frombuffer(b"".join(out), "<i4")
 

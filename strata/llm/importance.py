@@ -13,7 +13,6 @@ AND two planes, count the ones, and add the counts times powers of two.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -29,21 +28,19 @@ BUCKETS = 10_000
 PERCENT = 10
 FEWEST_WORDS = 20
 SEED = "2024"
-# Words are runs of a-z, 0-9 and all characters beyond ASCII.
-WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-GAP = re.compile(r"[\x00-\x2F\x3A-\x60\x7B-\x7F]")
-LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(ord("A"), ord("Z") + 1)})
+# Words are runs of a-z, 0-9 and all characters beyond ASCII. Other bytes become spaces.
+LETTERS = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256)).lower()
 PIECE = 1 << 20
 KNOWN_FEATURES = 500_000
 
 
-def words_of(text: str | None) -> Iterator[list[str]]:
+def words_of(text: str | None) -> Iterator[list[bytes]]:
     """The words of a whole text with A-Z in lower case, some at a time."""
-    text, at = (text or "").translate(LOWER), 0
-    while at < len(text):
-        gap = GAP.search(text, at + PIECE)
-        end = gap.start() if gap else len(text)
-        yield WORD.findall(text, at, end)
+    data, at = (text or "").encode().translate(LETTERS), 0
+    while at < len(data):
+        end = data.find(b" ", at + PIECE)
+        end = len(data) if end < 0 else end
+        yield data[at:end].split()
         at = end
 
 
@@ -53,10 +50,10 @@ class Buckets(dict):
     def __init__(self, number: int):
         self.number = number
 
-    def __missing__(self, feature: str) -> int:
+    def __missing__(self, feature: bytes) -> int:
         if len(self) >= KNOWN_FEATURES:
             self.clear()
-        self[feature] = bucket = crc32(feature.encode()) % self.number
+        self[feature] = bucket = crc32(feature) % self.number
         return bucket
 
     def counts(self, text: str | None, longest: int) -> tuple[int, np.ndarray]:
@@ -68,7 +65,7 @@ class Buckets(dict):
             for length in range(1, longest + 1):
                 # Runs that end in a word already counted are left out.
                 first = max(0, len(before) - length + 1)
-                runs = some if length == 1 else (" ".join(row[i : i + length]) for i in range(first, len(row) - length + 1))
+                runs = some if length == 1 else (b" ".join(row[i : i + length]) for i in range(first, len(row) - length + 1))
                 total += np.bincount(np.fromiter(map(self.__getitem__, runs), np.int64), minlength=self.number)
             before = row[len(row) - longest + 1 :] if longest > 1 else []
         return words, total
