@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ SEQUENCE = 2048
 END_OF_DOCUMENT = 1
 DIMENSIONS = 4
 BITS = 10
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 
 
 def hilbert_key(cells: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -60,32 +61,26 @@ class WordTokenizer:
     """
 
     def __init__(self, definition: str):
-        self.definition = definition
-        self.tokenizer = None
-
-    def __getstate__(self):
-        return {"definition": self.definition, "tokenizer": None}
-
-    def _prepare(self) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(self.definition)
+        self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.end = np.array([END_OF_DOCUMENT], self.dtype).tobytes()
 
     def ids(self, text: str | None) -> bytes:
         """The ids of a whole text in ``dtype``, with the end-of-document id."""
-        if self.tokenizer is None:
-            self._prepare()
         words = (text or "").replace("\n", " ").split(" ")
         parts = list(map(self.known.get, words))
         if None in parts:
-            if len(self.known) > CACHED_WORDS:
-                self.known.clear()
+            if len(self.known) > CACHED_WORDS:  # words that do not come up again are forgotten
+                self.known, self.older = {}, self.known
             missing = [i for i, part in enumerate(parts) if part is None]
-            self._learn(list({words[i] for i in missing}))
+            new = {words[i] for i in missing}
+            self.known.update((w, self.older[w]) for w in new if w in self.older)
+            self._learn([w for w in new if w not in self.known])
             for i in missing:
                 parts[i] = self.known[words[i]]
         parts.append(self.end)
@@ -102,6 +97,12 @@ class WordTokenizer:
             begin = end
 
 
+@lru_cache(maxsize=2)
+def word_ids(definition: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a worker process, so that each finds the words known to those before."""
+    return WordTokenizer(definition)
+
+
 def _directions() -> np.ndarray:
     """A hashed vector of +1 and -1 for every 16-bit value."""
     h = np.arange(1 << 16, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
@@ -116,10 +117,9 @@ def _cells(ids: np.ndarray, directions: np.ndarray) -> np.ndarray:
 
 def tokenised(documents: DataFrame, tokenizer_json: str) -> DataFrame:
     """``row, doc_id, ids, tokens, place`` of every document; ``ids`` packs 2 or 4 bytes an id."""
-    tokenizer = WordTokenizer(tokenizer_json)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        directions = _directions()
+        tokenizer, directions = word_ids(tokenizer_json), _directions()
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
