@@ -31,7 +31,6 @@ from strata.plans.hiring import (
     reject_rows,
     silver_rows,
 )
-from strata.operators.classify import split
 from strata.plans import hiring, reports
 from strata.plans.quality import reconciliation, require_balanced, require_consistent
 from strata.plans.reports import department_counts, departments_above_mean, quarterly_report
@@ -403,17 +402,9 @@ def validation_balance_check(
     """
     store = TableStore(spark, run_dir(spark, "balance"))
     inputs = HiringInputs.read(spark, base_dir)
-    hires = inputs.classified(as_of)
-    outputs = [
-        (silver_rows(hires), reject_rows(hires)),
-        split(classify_dimension(inputs.departments_raw, DEPARTMENTS)),
-        split(classify_dimension(inputs.jobs_raw, JOBS)),
-    ]
-    for (accepted, rejected), silver, log in zip(outputs, SILVER_TABLES, LOG_TABLES):
-        store.write(accepted, silver)
-        store.write(rejected, log)
-    names = [t.split(".")[1] for t in SILVER_TABLES]
-    balance = stored_balance(store, {n: read_table(spark, base_dir, n) for n in names})
+    write_silver(store, inputs, as_of)
+    raw = inputs.hires, inputs.departments_raw, inputs.jobs_raw
+    balance = stored_balance(store, dict(zip((t.split(".")[1] for t in SILVER_TABLES), raw)))
     require_balanced(balance.collect())
     return balance
 

@@ -1,22 +1,30 @@
 """Layered catalog tables (bronze, silver, gold, logs) stored under one root.
 
-Each table ``layer.name`` is registered in Spark's catalog and stored at
-``<root>/<layer>/<name>``.  Giving every table an explicit location under a
-caller-chosen root means a rerun, or a restart in a new session whose
-catalog forgot the tables, overwrites the same folders instead of failing on
-leftover data, and nothing lands in the working directory.
+Each table ``layer.name`` is a managed table of Spark's catalog, stored at
+``<root>/<layer>/<name>``: the layer is a database whose folder decides where
+its tables lie, so nothing lands in the working directory.  A restart in a new
+session, whose catalog forgot the tables, moves their old files aside to
+``<root>/_replaced`` instead of failing on them.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strata.sources import files
+
 LAYERS = ("bronze", "silver", "gold", "logs")
 DEFAULT_FORMAT = "parquet"
 
 
+def _same_path(one: str, other: str) -> bool:
+    """Whether two paths agree, with or without a scheme such as ``file:``."""
+    return one.rsplit(":", 1)[-1].strip("/") == other.rsplit(":", 1)[-1].strip("/")
+
+
 class TableStore:
     """Write and read ``layer.name`` tables under ``root`` in format ``fmt``.
 
@@ -34,11 +42,12 @@ class TableStore:
         return f"{self.root}/{layer}/{name}"
 
     def create_layers(self, layers: Iterable[str] = LAYERS) -> None:
-        """Create the layer namespaces if missing (idempotent)."""
+        """Create the layer namespaces if missing, and have new tables stored under this root."""
         for layer in layers:
-            self.spark.sql(
-                f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{self.root}/{layer}'"
-            )
+            folder = f"{self.root}/{layer}"
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{folder}'")
+            if not _same_path(self.spark.catalog.getDatabase(layer).locationUri, folder):
+                self.spark.sql(f"ALTER DATABASE {layer} SET LOCATION '{folder}'")
 
     def write(
         self,
@@ -49,11 +58,19 @@ class TableStore:
         """Replace the table's contents with ``df`` (overwrite, never append)."""
         layer = table.split(".", 1)[0]
         self.create_layers([layer])
-        writer = df.write.format(self.fmt).mode("overwrite").option("path", self.location(table))
+        if not self._registered_here(table) and files.exists(self.spark, self.location(table)):
+            files.rename(self.spark, self.location(table), f"{self.root}/_replaced/{table}-{uuid.uuid4().hex[:12]}")
+        writer = df.write.format(self.fmt).mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(table)
 
+    def _registered_here(self, table: str) -> bool:
+        if not self.spark.catalog.tableExists(table):
+            return False
+        details = self.spark.sql(f"DESCRIBE EXTENDED {table}").where("col_name = 'Location'").first()
+        return details is not None and _same_path(details["data_type"], self.location(table))
+
     def read(self, table: str) -> DataFrame:
         return self.spark.table(table)
 

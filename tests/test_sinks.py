@@ -18,15 +18,31 @@ from strata.sources.tables import TableStore
 DERBY = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
 
 
+def table_type(spark, table):
+    return spark.sql(f"DESCRIBE EXTENDED {table}").where("col_name = 'Type'").first()["data_type"]
+
+
 def test_overwrite_never_appends_and_survives_a_new_catalog(spark, scratch_dir):
     store = TableStore(spark, scratch_dir)
     df = spark.createDataFrame([(1, "a"), (1, "a"), (2, None)], "k int, v string")
     store.write(df, "bronze.t")
     store.write(df, "bronze.t")
     assert same_multiset(store.read("bronze.t"), df)
-    spark.sql("DROP TABLE bronze.t")  # a new session's catalog would not know the table
-    store.write(df, "bronze.t")
-    assert store.count("bronze.t") == 3
+    assert table_type(spark, "bronze.t") == "MANAGED"
+    # A new session's catalog does not know a table whose files are there.
+    spark.sql("DROP TABLE bronze.t")
+    df.write.parquet(store.location("bronze.t"))
+    store.write(df, "bronze.t", partition_by=["k"])
+    assert store.count("bronze.t") == 3 and table_type(spark, "bronze.t") == "MANAGED"
+
+
+def test_a_second_store_replaces_the_table_in_its_own_folder(spark, scratch_dir):
+    first, second = TableStore(spark, f"{scratch_dir}/a"), TableStore(spark, f"{scratch_dir}/b")
+    for store, rows in ((first, 3), (second, 4), (first, 5)):
+        store.write(spark.range(rows), "bronze.t")
+        assert store.count("bronze.t") == rows
+        assert scratch_dir in store.read("bronze.t").inputFiles()[0]
+        assert store.root in store.read("bronze.t").inputFiles()[0]
 
 
 def test_snapshots_keep_each_table_under_its_own_name(spark, scratch_dir):
