@@ -468,3 +468,86 @@ DIMENSION_REJECT_IMPACT = _with(
     + " UNION ALL "
     + _impact("jobs", "job_id", "job", _JOB_CLASSIFIED, JOB_NOT_FOUND)
 )
+
+HIRE_RECORD_HISTORY = _with(
+    """
+SELECT id, name, datetime, department_id, job_id, landed_at AS valid_from,
+  lead(landed_at) OVER (PARTITION BY id ORDER BY landed_at) AS valid_to
+FROM changes
+""",
+    more="""
+landings AS (
+  SELECT *, (name, datetime, department_id, job_id) AS held FROM silver
+  QUALIFY row_number() OVER (PARTITION BY id, landed_at ORDER BY source_file DESC, line_number DESC) = 1
+),
+changes AS (
+  SELECT * FROM landings
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY landed_at) = 1
+    OR held IS DISTINCT FROM lag(held) OVER (PARTITION BY id ORDER BY landed_at)
+)
+""",
+)
+DELIVERY_GAPS = """
+WITH days AS (
+  SELECT DISTINCT regexp_extract(file_path, '^landing/([^/]*)', 1) AS source,
+         CAST(modification_time AT TIME ZONE 'UTC' AS DATE) AS day
+  FROM landing_files
+)
+SELECT source, CAST(before + 1 AS DATE) AS gap_start, CAST(day - 1 AS DATE) AS gap_end,
+       CAST(day - before - 1 AS INTEGER) AS days
+FROM (SELECT source, day, lag(day) OVER (PARTITION BY source ORDER BY day) AS before FROM days)
+WHERE day - before > 1
+"""
+UNUSUAL_REJECT_DELIVERIES = _with(
+    """
+SELECT source_file, landed_at, reject_share, baseline, spread,
+       COALESCE(reject_share - (baseline + 3 * spread) > 1e-9, false) AS unusual
+FROM (SELECT *, list_aggregate(list_transform(shares, lambda x: abs(x - baseline)), 'median') AS spread
+      FROM (SELECT *, list_aggregate(shares, 'median') AS baseline FROM windows))
+""",
+    more="""
+files AS (
+  SELECT source_file, max(landed_at) AS landed_at,
+         count(*) FILTER (WHERE error_reason IS NOT NULL) / count(*) AS reject_share
+  FROM reasoned GROUP BY source_file
+),
+windows AS (
+  SELECT *, CASE WHEN row_number() OVER (ORDER BY landed_at, source_file) > 20 THEN
+    list(reject_share) OVER (ORDER BY landed_at, source_file ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING) END AS shares
+  FROM files
+)
+""",
+)
+HIRES_WITH_SUBTOTALS = _with(
+    """
+SELECT year, quarter, department, job, count(*) AS hires
+FROM (SELECT *, CAST(year(datetime) AS INTEGER) AS year, CAST(quarter(datetime) AS INTEGER) AS quarter FROM star)
+GROUP BY ROLLUP (year, quarter), CUBE (department, job) HAVING count(*) > 0
+"""
+)
+MISSPELLED_LABELS = _with(
+    """
+SELECT a.dimension, a.label AS label_a, b.label AS label_b, a.hires AS hires_a, b.hires AS hires_b
+FROM labels a JOIN labels b ON a.dimension = b.dimension AND a.label < b.label
+WHERE damerau_levenshtein(a.plain, b.plain) <= 1
+""",
+    more="""
+labels AS (
+  SELECT dimension, label, translate(label, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS plain,
+         CAST(sum(n) AS BIGINT) AS hires
+  FROM (SELECT DISTINCT 'departments' AS dimension, k, label, (SELECT count(*) FROM silver WHERE department_id = k) AS n FROM dept_acc
+        UNION ALL
+        SELECT DISTINCT 'jobs', k, label, (SELECT count(*) FROM silver WHERE job_id = k) FROM job_acc)
+  GROUP BY dimension, label
+)
+""",
+)
+EXACT_ROLLING_YEAR_DISTINCT_HIRES = _with(
+    """
+SELECT m.department_id, m.month, count(DISTINCT s.id) AS distinct_ids
+FROM (SELECT DISTINCT department_id, CAST(date_trunc('month', datetime) AS DATE) AS month FROM silver) m
+JOIN silver s ON s.department_id = m.department_id AND s.datetime < m.month + INTERVAL 1 MONTH
+  AND s.datetime >= m.month - INTERVAL 11 MONTH
+GROUP BY 1, 2
+"""
+)

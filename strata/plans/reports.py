@@ -125,6 +125,27 @@ def star_join(spark: SparkSession, base_dir: str, as_of: datetime = DEFAULT_AS_O
     return star.select("id", "name", "datetime", "department_id", "department", "job_id", "job")
 
 
+def with_subtotals(star: DataFrame) -> DataFrame:
+    """``year, quarter, department, job, hires`` with all subtotals and the grand total.
+
+    A NULL stands for all values of its column.  Hires are first counted for
+    each quarter, department and job, so the subtotals add up small counts
+    instead of reading every hire once for each level.
+    """
+    keys = ["year", "quarter", "department", "job"]
+    dated = star.withColumns({"year": utc_year("datetime"), "quarter": utc_quarter("datetime")})
+    cells = count_rows(dated, keys, "n")
+    times, departments, jobs = ([], ["year"], ["year", "quarter"]), ([], ["department"]), ([], ["job"])
+    levels = [[*t, *d, *j] for t in times for d in departments for j in jobs]
+    # The grand total of no hires would still be a row.
+    return cells.groupingSets(levels, *keys).agg(F.sum("n").alias("hires")).where("hires IS NOT NULL")
+
+
+def hires_with_subtotals(spark: SparkSession, base_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Clean hires of all years by time, department and job, with every subtotal."""
+    return with_subtotals(labelled_hires(HiringInputs.read(spark, base_dir), as_of))
+
+
 def hires_in_year(
     spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:

@@ -54,13 +54,17 @@ class TableStore:
         df: DataFrame,
         table: str,
         partition_by: Sequence[str] = (),
+        **options: str | int,
     ) -> None:
-        """Replace the table's contents with ``df`` (overwrite, never append)."""
+        """Replace the table's contents with ``df`` (overwrite, never append).
+
+        ``options`` are passed to Spark's writer.
+        """
         layer = table.split(".", 1)[0]
         self.create_layers([layer])
         if not self._registered_here(table) and files.exists(self.spark, self.location(table)):
             files.rename(self.spark, self.location(table), f"{self.root}/_replaced/{table}-{uuid.uuid4().hex[:12]}")
-        writer = df.write.format(self.fmt).mode("overwrite")
+        writer = df.write.format(self.fmt).mode("overwrite").options(**options)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(table)

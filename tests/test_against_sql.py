@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from strata.plans import duckdb_sql, gold_sql, hiring, pipeline, quality, reports
+from strata.plans import deliveries, duckdb_sql, gold_sql, hiring, history, labels, pipeline, quality, reports
 from tests.compare import diff, duck
 
 JOBS = {
@@ -60,6 +60,11 @@ JOBS = {
     "silver_validation": pipeline.silver_validation,
     "gold_reports": pipeline.gold_reports,
     "incremental_ingest_new_files": pipeline.incremental_ingest_new_files,
+    "hire_record_history": history.hire_record_history,
+    "delivery_gaps": deliveries.delivery_gaps,
+    "unusual_reject_deliveries": deliveries.unusual_reject_deliveries,
+    "hires_with_subtotals": reports.hires_with_subtotals,
+    "misspelled_labels": labels.misspelled_labels,
 }
 
 
