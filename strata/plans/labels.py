@@ -21,12 +21,14 @@ from strata.plans.hiring import DEFAULT_AS_OF, HiringInputs, silver_rows
 def _shortened(labels: DataFrame) -> DataFrame:
     """``label, plain, size, rest, at, left_out`` for the whole text (``at`` 0) and each character left out.
 
-    ``rest`` is a hash, so a long label does not multiply into long rows.
+    ``rest`` is a hash, so a long label does not multiply into long rows.  Of
+    equal neighbours only the last is left out, as the others give the same rest.
     """
     plain = F.translate("label", ascii_uppercase, ascii_lowercase)
     plain = labels.select("label", plain.alias("plain")).withColumn("size", F.char_length("plain"))
     places = F.explode(F.sequence(F.lit(0), F.col("size")))
-    one = plain.withColumn("at", places)
+    here, following = (F.substring(F.col("plain"), F.col("at") + i, F.lit(1)) for i in (0, 1))
+    one = plain.withColumn("at", places).where((F.col("at") == 0) | (here != following))
     left, right = F.substring(F.col("plain"), F.lit(1), F.col("at") - 1), F.substring(F.col("plain"), F.col("at") + 1, F.col("size"))
     return one.select(
         "label",
@@ -34,7 +36,7 @@ def _shortened(labels: DataFrame) -> DataFrame:
         "size",
         F.xxhash64(F.when(F.col("at") == 0, F.col("plain")).otherwise(F.concat(left, right))).alias("rest"),
         "at",
-        F.when(F.col("at") > 0, F.substring(F.col("plain"), F.col("at"), F.lit(1))).alias("left_out"),
+        F.when(F.col("at") > 0, here).alias("left_out"),
     )
 
 
@@ -47,12 +49,10 @@ def similar_labels(labels: DataFrame) -> DataFrame:
     """
     texts = _shortened(labels.where("label IS NOT NULL").select("label").distinct())
     a, b = texts.alias("a"), texts.alias("b")
-    one_more = "abs(a.size - b.size) = 1 AND (a.at = 0 OR b.at = 0)"
-    replaced = "a.size = b.size AND a.at = b.at"
-    swapped = "a.size = b.size AND a.at > 0 AND b.at > 0 AND abs(a.at - b.at) = 1 AND a.left_out = b.left_out"
-    pairs = a.join(b, F.expr(f"a.rest = b.rest AND a.label < b.label AND ({one_more} OR {replaced} OR {swapped})"))
-    # The distance rules out texts that only share a hash; a swap counts as two there.
-    close = F.levenshtein("a.plain", "b.plain", 2) >= 0
+    pairs = a.join(b, F.expr("a.rest = b.rest AND a.label < b.label"))
+    swapped = F.expr("a.size = b.size AND a.at > 0 AND b.at > 0 AND abs(a.at - b.at) = 1 AND a.left_out = b.left_out")
+    # The distance rules out texts that only share a hash, or lack different characters; a swap counts as two there.
+    close = (F.levenshtein("a.plain", "b.plain", 1) >= 0) | (swapped & (F.levenshtein("a.plain", "b.plain", 2) >= 0))
     return pairs.where(close).select(F.col("a.label").alias("label_a"), F.col("b.label").alias("label_b")).distinct()
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from strata.operators.lookup import RepeatedKeyError
-from strata.plans import duckdb_sql, hiring, pipeline, quality, reports
+from strata.plans import deliveries, duckdb_sql, hiring, history, labels, pipeline, quality, reports
 from tests.compare import diff, duck
 
 # Jobs that never need unique dimension keys: lookups use distinct keys.
@@ -30,6 +30,10 @@ KEY_FREE = {
     "hire_time_zone_usage": quality.hire_time_zone_usage,
     "dimension_reject_impact": quality.dimension_reject_impact,
     "landing_manifest": pipeline.landing_manifest,
+    "hire_record_history": history.hire_record_history,
+    "delivery_gaps": deliveries.delivery_gaps,
+    "unusual_reject_deliveries": deliveries.unusual_reject_deliveries,
+    "misspelled_labels": labels.misspelled_labels,
 }
 
 
