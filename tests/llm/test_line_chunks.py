@@ -8,14 +8,14 @@ from strata.llm.line_chunks import drop_repeated_chunks
 
 
 def without_repeats(texts: dict[int, str]) -> dict[int, str]:
-    """Cut every two neighbouring lines that occurred before, in the order of ids."""
+    """Cut every three neighbouring lines that occurred before, in the order of ids."""
     seen, result = set(), {}
     for i, text in sorted(texts.items()):
         lines, removed = text.split("\n"), set()
-        for n, pair in enumerate(zip(lines, lines[1:])):
-            if pair in seen:
-                removed |= {n, n + 1}
-            seen.add(pair)
+        for n, chunk in enumerate(zip(lines, lines[1:], lines[2:])):
+            if chunk in seen:
+                removed |= {n, n + 1, n + 2}
+            seen.add(chunk)
         result[i] = "\n".join(x for n, x in enumerate(lines) if n not in removed)
     return result
 
@@ -36,7 +36,7 @@ def test_equals_a_plain_restatement(spark):
     assert {r["doc_id"]: r["text"] for r in result.collect()} == expected
 
 
-@pytest.mark.parametrize("length", [2, 3, 4, 5, 8, 10])
+@pytest.mark.parametrize("length", [3, 4, 5, 8, 10])
 def test_a_shared_passage_goes_whole_and_its_neighbours_stay(spark, length):
     rows, expected = [], {}
     for n in range(20):
@@ -49,11 +49,41 @@ def test_a_shared_passage_goes_whole_and_its_neighbours_stay(spark, length):
     assert dict(map(tuple, drop_repeated_chunks(documents).collect())) == expected
 
 
+def test_unrelated_source_files_keep_what_they_happen_to_share(spark):
+    code = """def {0}_total({0}s):
+    for {0} in {0}s:
+        if {0}.open:
+            add({0});
+        }
+    }
+    return total;
+}
+end
+end
+end
+
+| --- | --- |
+| --- | --- |
+| --- | --- |"""
+    rows = [(i, code.replace("{0}", name)) for i, name in enumerate(("invoice", "customer", "parcel"))]
+    assert sorted(map(tuple, drop_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect())) == rows
+
+
 def test_blank_and_equal_lines(spark):
-    rows = [(1, "\na\n\nb\n"), (2, "\na\n\nb\n"), (3, "a\n\nc"), (4, "x\nx\nx"), (5, "y\ny\ny\ny\nz"), (6, "a\nb"), (7, "p\nq"), (7, "p\nq\nr")]
+    a, b, c = (f"{x} is a line of some length" for x in "abc")
+    x = "x is one line repeated at once"
+    rows = [
+        (1, f"\n{a}\n\n{b}\n}}\n{c}\n"),
+        (2, f"\n{a}\n\n{b}\n}}\n{c}\n"),  # all that is left is blank
+        (3, f"{a}\n{b}\n}}\n{c}"),  # without the blank line the bytes differ
+        (4, "\n".join([x] * 5)),
+        (5, "\n".join([x] * 7 + ["own"])),
+        (7, f"{a}\nmiddle\n{c}"),
+        (7, f"{a}\nmiddle\n{c}\nmore"),
+    ]
     got = sorted(map(tuple, drop_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()))
-    assert got[:6] == [(1, "\na\n\nb\n"), (2, ""), (3, "a\n\nc"), (4, "x\nx\nx"), (5, "y\ny\nz"), (6, "a\nb")]
-    assert got[6:] in ([(7, ""), (7, "p\nq\nr")], [(7, "p\nq"), (7, "r")])
+    assert got[:5] == [rows[0], (2, ""), rows[2], rows[3], (5, "own")]
+    assert got[5:] in ([(7, ""), rows[6]], [rows[5], (7, "more")])
 
 
 def test_odd_rows(spark):
