@@ -18,10 +18,11 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.stored import stored
+from strata.operators.ordering import numbered
 from strata.sources.given import read_table
 
 BUCKETS = 10_000
@@ -135,23 +136,6 @@ def weigh(documents: DataFrame, gain: np.ndarray, longest: int = 1) -> DataFrame
     return rows.mapInArrow(run, "doc_id long, n_words long, n_features long, weight long")
 
 
-def _numbered(rows: DataFrame, *order) -> DataFrame:
-    """``rows`` with their place, from 1, in the given order of all rows.
-
-    Each task numbers one range of the order.  Only the ranges' sizes reach
-    the driver.
-    """
-    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = stored(rows.repartitionByRange(parts, *order).withColumn("part", F.spark_partition_id()), "ranges")
-    before, total = [], 0
-    for part, n in dealt.groupBy("part").count().orderBy("part").collect():
-        before.append((part, total))
-        total += n
-    offsets = rows.sparkSession.createDataFrame(before, "part int, before long")
-    within = F.row_number().over(Window.partitionBy("part").orderBy(*order))
-    return dealt.withColumn("place", within).join(F.broadcast(offsets), "part").withColumn("place", F.col("place") + F.col("before"))
-
-
 def resample(
     documents: DataFrame,
     target: DataFrame,
@@ -184,7 +168,7 @@ def resample(
     # The row number splits ties between repeated ids. It is stored first, since it must not change.
     weighed = stored(weighed, "weights")
     quota = weighed.where("NOT too_short").count() * percent // 100
-    placed = _numbered(weighed, "too_short", F.desc("score"), "doc_id", "row")
+    placed = numbered(weighed, "too_short", F.desc("score"), "doc_id", "row")
     return placed.select("doc_id", "n_features", "weight", "score", F.when(F.col("place") <= quota, F.col("place")).alias("rank"))
 
 

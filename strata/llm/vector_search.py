@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.operators.ordering import numbered
 from strata.session import run_dir
 from strata.sources.given import read_table
 
@@ -109,7 +110,9 @@ def nearest(vectors: DataFrame, is_query, k: int = 5) -> DataFrame:
     """``query_id, rank, vec_id, score``: each query row's k highest inner products.
 
     ``vectors`` has ``vec_id`` and ``vector`` (array of integers); rows with a
-    NULL in either take no part and repeated rows count once.  ``is_query`` is
+    NULL in either take no part and repeated rows count once.  An id on
+    several vectors stands for as many rows, each with its own place in the
+    results; ties between them go to the smaller vector.  ``is_query`` is
     the condition for query rows, which are compared with every row but
     themselves; ties go to the smaller id.  Vectors of different length are
     compared as if the shorter one ended in zeros.  Sums beyond 64 bits are
@@ -118,7 +121,11 @@ def nearest(vectors: DataFrame, is_query, k: int = 5) -> DataFrame:
     spark = vectors.sparkSession
     folder = run_dir(spark, "vectors")
     vectors = vectors.select("vec_id", "vector").where("vec_id IS NOT NULL AND vector IS NOT NULL").distinct()
-    queries = vectors.where(is_query)
+    # The search knows each row by its place in the order of ids, which is unique where an id may not be.
+    rows = numbered(vectors.withColumn("asks", is_query), "vec_id", "vector", place="row")
+    ids, vectors = rows.select("row", "vec_id"), rows.select(F.col("row").alias("vec_id"), "vector", "asks")
+    queries = vectors.where("asks").drop("asks")
+    vectors = vectors.drop("asks")
     # Queries with equal vectors share one search, under the smallest of their ids.
     shared = queries.groupBy("vector").agg(F.min("vec_id").alias("query"))
     members = queries.join(shared, "vector").select("query", F.col("vec_id").alias("query_id"))
@@ -143,12 +150,10 @@ def nearest(vectors: DataFrame, is_query, k: int = 5) -> DataFrame:
     best = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
     scores = scores.withColumn("n", F.row_number().over(best)).where(F.col("n") <= k + 1)
     own = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        members.join(scores, "query")
-        .where("vec_id != query_id")
-        .withColumn("rank", F.row_number().over(own))
-        .where(F.col("rank") <= k)
-        .select("query_id", "rank", "vec_id", "score")
+    found = members.join(scores, "query").where("vec_id != query_id").withColumn("rank", F.row_number().over(own)).where(F.col("rank") <= k)
+    found = found.select(F.col("query_id").alias("asking"), "rank", F.col("vec_id").alias("row"), "score").join(ids, "row").drop("row")
+    return found.join(ids.select(F.col("row").alias("asking"), F.col("vec_id").alias("query_id")), "asking").select(
+        "query_id", "rank", "vec_id", "score"
     )
 
 

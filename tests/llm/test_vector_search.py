@@ -29,6 +29,16 @@ def test_equals_brute_force_with_copies_and_ties(spark, spread):
     assert set(map(tuple, got)) == brute_force(vectors, [i for i in vectors if i % 10 == 0], 5)
 
 
+def test_an_id_on_several_vectors_stands_for_several_rows(spark):
+    random = np.random.default_rng(9)
+    rows = sorted((int(i), v) for i, v in zip(random.integers(0, 60, 300), random.integers(-9, 9, (300, 4)).tolist()))
+    rows = sorted({(i, tuple(v)) for i, v in rows})
+    table = spark.createDataFrame([(i, list(v)) for i, v in rows], "vec_id long, vector array<long>")
+    got = nearest(table, F.col("vec_id") % 10 == 0, 5).collect()
+    by_row = brute_force(dict(enumerate(map(lambda r: list(r[1]), rows))), [n for n, (i, _) in enumerate(rows) if i % 10 == 0], 5)
+    assert sorted(map(tuple, got)) == sorted((rows[q][0], rank, rows[v][0], score) for q, rank, v, score in by_row)
+
+
 def test_few_or_no_vectors(spark):
     table = spark.createDataFrame([(0, [1, 2]), (1, [3, 4])], "vec_id long, vector array<long>")
     assert [tuple(r) for r in nearest(table, F.col("vec_id") == 0).collect()] == [(0, 1, 1, 11)]
