@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.stored import stored
 from strata.sources.given import read_table
 
 CHUNK_LINES = 3
@@ -59,7 +60,7 @@ def shared_chunks(documents: DataFrame) -> DataFrame:
     repeated = found.groupBy("rolling").agg(F.count("*").alias("n")).where("n > 1").select("rolling")
     places = found.join(repeated, "rolling").groupBy("doc_id", "text_hash").agg(F.collect_set("at").alias("places"))
     places = places.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "places")
-    texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).distinct()
+    texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     texts = texts.join(places, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")))
     # A boundary lies between two lines; the third is the one before or after them.
     starts = F.array_distinct(F.flatten(F.transform("places", lambda at: F.array(at - 1, at))))
@@ -74,7 +75,7 @@ def shared_chunks(documents: DataFrame) -> DataFrame:
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """``doc_id, text_hash, spans``: the lines of each document to be removed."""
-    chunks = shared_chunks(documents)
+    chunks = stored(shared_chunks(documents), "chunks")
     place = F.struct("doc_id", "text_hash", "start", "end")
     first = chunks.groupBy("chunk").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select("chunk", "first")
     same_text = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
