@@ -25,7 +25,7 @@ SEQUENCE = 2048
 END_OF_DOCUMENT = 1
 DIMENSIONS = 4
 BITS = 10
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 
 
 def hilbert_key(cells: np.ndarray, bits: int = BITS) -> np.ndarray:
