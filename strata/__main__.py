@@ -16,10 +16,10 @@ import sys
 from collections.abc import Callable
 from datetime import datetime
 
-from strata.plans import gold_sql, hiring, pipeline, quality, reports
+from strata.plans import deliveries, gold_sql, hiring, history, labels, layout, pipeline, quality, reports, summaries
 from strata.session import build_session
 
-_MODULES = (hiring, reports, quality, pipeline, gold_sql)
+_MODULES = (hiring, reports, quality, pipeline, gold_sql, history, deliveries, labels, summaries, layout)
 
 
 def jobs() -> dict[str, Callable]:

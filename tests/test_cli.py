@@ -7,7 +7,7 @@ from strata.__main__ import jobs, main
 
 def test_lists_the_jobs():
     names = jobs()
-    assert {"hires_by_quarter", "silver_hires", "rule_failure_counts", "upsert_silver_hires"} <= set(names)
+    assert {"hires_by_quarter", "silver_hires", "rule_failure_counts", "upsert_silver_hires", "delivery_gaps"} <= set(names)
     assert "classify_hires" not in names
 
 
