@@ -88,9 +88,11 @@ def _spread(prints: DataFrame) -> DataFrame:
     """One fingerprint becomes many rows, so a few megabytes need all cores.
 
     For the same reason the joins that follow are told not to broadcast: Spark
-    judges both sides by the size they have before they grow.
+    judges both sides by the size they have before they grow.  Rows are dealt
+    by a hash of their own, since Spark leaves out a step that deals them as
+    the one before did, and then merges its small parts.
     """
-    return prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "print")
+    return prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.xxhash64("print"))
 
 
 def _points(prints: DataFrame, max_distance: int, near: bool) -> DataFrame:

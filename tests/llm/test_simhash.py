@@ -64,3 +64,12 @@ def test_components_of_a_long_path(spark):
     links = spark.createDataFrame(list(zip(names, names[1:])) + [(20_000, 20_001), (5, 5)], "a long, b long")
     found = {r["node"]: r["component"] for r in components(links).collect()}
     assert found == dict.fromkeys(names, min(names)) | {20_000: 20_000, 20_001: 20_000}
+
+
+def test_components_of_a_sorted_path_take_few_rounds(spark, monkeypatch):
+    written = []
+    keep = components.__globals__["stored"]
+    monkeypatch.setitem(components.__globals__, "stored", lambda rows, purpose: written.append(purpose) or keep(rows, purpose))
+    links = spark.range(1000).selectExpr("id AS a", "id + 1 AS b")
+    found = components(links).groupBy("component").count().collect()
+    assert [tuple(r) for r in found] == [(0, 1001)] and written.count("moves") < 25
