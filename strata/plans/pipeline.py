@@ -110,7 +110,12 @@ def stored_star(store: TableStore, year: int | None = None) -> DataFrame:
     hires = store.read("silver.hired_employees")
     if year is not None:
         hires = hires.where(in_year("datetime", year))
-    out = hires
+    return with_labels(store, hires)
+
+
+def with_labels(store: TableStore, rows: DataFrame) -> DataFrame:
+    """Add the labels of ``department_id`` and ``job_id`` from the stored silver dimensions."""
+    out = rows
     for table, key, label in (
         ("silver.departments", "department_id", "department"),
         ("silver.jobs", "job_id", "job"),

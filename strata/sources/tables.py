@@ -62,14 +62,15 @@ class TableStore:
         """
         layer = table.split(".", 1)[0]
         self.create_layers([layer])
-        if not self._registered_here(table) and files.exists(self.spark, self.location(table)):
+        if not self.has(table) and files.exists(self.spark, self.location(table)):
             files.rename(self.spark, self.location(table), f"{self.root}/_replaced/{table}-{uuid.uuid4().hex[:12]}")
         writer = df.write.format(self.fmt).mode("overwrite").options(**options)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(table)
 
-    def _registered_here(self, table: str) -> bool:
+    def has(self, table: str) -> bool:
+        """Whether the catalog has this table, stored under this root."""
         if not self.spark.catalog.tableExists(table):
             return False
         details = self.spark.sql(f"DESCRIBE EXTENDED {table}").where("col_name = 'Location'").first()
