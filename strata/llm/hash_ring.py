@@ -73,8 +73,8 @@ def settle_overflow(arc_rows: list[int], owners: list[int], shards: int) -> list
 def assign_shards(rows: DataFrame, key: str, shards: int = 24, virtual_nodes: int = 64) -> DataFrame:
     """Add ``shard`` (0 to ``shards - 1``) and ``slot`` (gapless from 0 in a shard).
 
-    ``rows`` keeps its columns, which must be sortable; ``key`` names the
-    column that is hashed.  A NULL key has a place on the ring like any other
+    ``rows`` keeps its columns, which must be sortable, but for older columns
+    ``shard`` and ``slot``, which are replaced; ``key`` names the column that is hashed.  A NULL key has a place on the ring like any other
     value, and repeated rows each get a slot.  Only the row counts of the
     ring's 65,536 places reach the driver.
     """
@@ -89,7 +89,7 @@ def assign_shards(rows: DataFrame, key: str, shards: int = 24, virtual_nodes: in
         arc_rows[arc] += n
     places = spark.createDataFrame(places, "_place int, _arc int, _start long")
     pieces = spark.createDataFrame(
-        settle_overflow(arc_rows, owners, shards), "_in int, _from long, _to long, shard int, _first long"
+        settle_overflow(arc_rows, owners, shards), "_in int, _from long, _to long, _shard int, _first long"
     )
     in_place = Window.partitionBy("_position").orderBy(key, *(c for c in rows.columns if c != key))
     rank = F.col("_start") + F.col("_n") - 1
@@ -98,8 +98,11 @@ def assign_shards(rows: DataFrame, key: str, shards: int = 24, virtual_nodes: in
         .withColumn("_n", F.row_number().over(in_place))
         .join(F.broadcast(places), F.col("_position") == F.col("_place"))
         .join(F.broadcast(pieces), (F.col("_arc") == F.col("_in")) & (rank >= F.col("_from")) & (rank < F.col("_to")))
-        .withColumn("slot", F.col("_first") + rank - F.col("_from"))
-        .select(*rows.columns, "shard", "slot")
+        .select(
+            *(c for c in rows.columns if c not in ("shard", "slot")),
+            F.col("_shard").alias("shard"),
+            (F.col("_first") + rank - F.col("_from")).alias("slot"),
+        )
     )
 
 

@@ -38,3 +38,10 @@ def test_odd_documents(spark, scratch_dir):
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
     got = sorted((r["doc_id"] or 0, r["size"]) for r in sharded_documents(spark, scratch_dir).collect())
     assert got == [(0, 8), (1, 9), (1, 9), (2, 8), (3, 10008)]
+
+
+def test_older_shard_and_slot_are_replaced(spark):
+    rows = spark.range(50).selectExpr("id", "7 AS shard", "'x' AS slot")
+    found = assign_shards(rows, "id", 5)
+    assert found.columns == ["id", "shard", "slot"]
+    assert sorted(r[1:] for r in found.collect()) == [(shard, slot) for shard in range(5) for slot in range(10)]
