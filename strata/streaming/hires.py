@@ -26,7 +26,7 @@ import uuid
 from contextlib import contextmanager
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
@@ -66,16 +66,20 @@ REJECT_SCHEMA = (
     "id string, name string, datetime timestamp, department_id string, job_id string, "
     "error_reason string, datetime_raw string"
 )
+DAILY_SCHEMA = "department_id int, day date, hires bigint, latest timestamp, batch_id bigint"
 HIRE_CSV_HEADER = ("id", "Name", "datetime", "department_id", "job_id")
 
 # Files older than this, relative to the newest file seen, would be skipped
 # by the file source; replays of old deliveries need a wide window.
 _MAX_FILE_AGE = "36500d"
 
+# Input bytes of a micro-batch.  Each batch has a fixed cost, so small
+# deliveries are taken together.
+BATCH_BYTES = 64 << 20
+
 # Versions of a running report that a query leaves for readers still at work.
 KEPT_VERSIONS = 10
 
-_ALLOW_MULTIPLE = "spark.sql.streaming.statefulOperator.allowMultiple"
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -104,21 +108,26 @@ def _state_settings(state_partitions: int | None) -> dict[str, str]:
     return {} if state_partitions is None else {_SHUFFLE_PARTITIONS: str(state_partitions)}
 
 
+def _batches(files_per_batch: int | None) -> dict[str, int]:
+    """Source option that limits a micro-batch, by default to :data:`BATCH_BYTES`."""
+    return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
+
+
 def read_hire_rows(
-    spark: SparkSession, folder: str, files_per_batch: int = 1, fmt: str = "parquet"
+    spark: SparkSession, folder: str, files_per_batch: int | None = None, fmt: str = "parquet"
 ) -> DataFrame:
     """Stream of hire rows from files in ``folder``, oldest file first."""
     return (
         spark.readStream.format(fmt)
         .schema(HIRE_ROW_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .options(**_batches(files_per_batch))
         .option("maxFileAge", _MAX_FILE_AGE)
         .load(folder)
     )
 
 
 def read_hire_csv_files(
-    spark: SparkSession, landing_root: str, pattern: str, files_per_batch: int = 1
+    spark: SparkSession, landing_root: str, pattern: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream of delivered hire CSV files with a fixed all-text schema.
 
@@ -127,7 +136,7 @@ def read_hire_csv_files(
     rows = (
         spark.readStream.options(**READ_OPTIONS)
         .option("header", "true")
-        .option("maxFilesPerTrigger", files_per_batch)
+        .options(**_batches(files_per_batch))
         .option("maxFileAge", _MAX_FILE_AGE)
         .schema(text_schema(HIRE_CSV_HEADER))
         .csv(f"{landing_root.rstrip('/')}/{pattern}")
@@ -339,45 +348,60 @@ def daily_hires_stream(
 ) -> StreamingQuery:
     """Clean hires per department and UTC day; rows behind the watermark are dropped.
 
-    The watermark trails the latest hire time seen by ``delay``; a row whose
-    day closed before its batch started is dropped.  Updated counts are
-    written per batch (replacing that batch's partition); the current count
-    of a day is its row from the latest batch, see :func:`read_daily_hires`.
+    The watermark trails the latest hire time seen by ``delay`` and moves on
+    after each source file, in the order of landing; a row whose day closed
+    before its file came is dropped.  Spark's own watermark moves once per
+    batch.  This one is worked out inside a batch, so a batch takes many
+    small files and the counts do not depend on how files fall into batches.
+    All rows of a source file must come in one batch.
+
+    Each batch writes its own counts with the latest hire time (replacing
+    that batch's partition), from which the next batches and restarts go on;
+    :func:`read_daily_hires` adds them up.
     """
-    classified = classify_hires(rows, inputs.departments.pin(), inputs.jobs.pin(), as_of)
-    clean = classified.where(F.col("error_reason").isNull()).select(
-        F.col("department_key").alias("department_id"), "hire_time"
-    )
-    counts = (
-        clean.withWatermark("hire_time", delay)
-        .groupBy("department_id", F.window("hire_time", "1 day"))
-        .agg(F.count(F.lit(1)).alias("hires"))
-        .select("department_id", utc_date(F.col("window.start")).alias("day"), "hires")
-    )
+    departments, jobs = inputs.departments.pin(), inputs.jobs.pin()
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _replace_batch(batch, path, batch_id)
+        classified = classify_hires(batch, departments, jobs, as_of).persist()
+        try:
+            _replace_batch(_daily_counts(classified, _latest_hire(batch.sparkSession, path, batch_id), delay), path, batch_id)
+        finally:
+            classified.unpersist()
 
-    writer = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-    )
+    writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    # With several stateful operators allowed, Spark filters late rows with
-    # the previous batch's watermark.  This job has one stateful operator,
-    # so the single-operator mode applies the watermark in force when the
-    # batch starts, as documented above.
-    settings = {_ALLOW_MULTIPLE: "false", **_state_settings(state_partitions)}
-    with _starting_with(rows.sparkSession, settings):
+    with _starting_with(rows.sparkSession, _state_settings(state_partitions)):
         return writer.start()
 
 
-def read_daily_hires(spark: SparkSession, path: str) -> DataFrame:
-    """Latest count per (department_id, day) from :func:`daily_hires_stream` output."""
-    updates = spark.read.parquet(path)
-    latest = updates.groupBy("department_id", "day").agg(
-        F.max(F.struct("batch_id", "hires")).alias("_last")
+def _latest_hire(spark: SparkSession, path: str, batch_id: int) -> int | None:
+    """Latest hire time, in microseconds, that the batches before ``batch_id`` counted."""
+    if not files.exists(spark, path):
+        return None
+    earlier = spark.read.schema(DAILY_SCHEMA).parquet(path).where(F.col("batch_id") < batch_id)
+    return earlier.agg(F.max(F.unix_micros("latest"))).first()[0]
+
+
+def _daily_counts(classified: DataFrame, latest: int | None, delay: str) -> DataFrame:
+    clean = F.col("error_reason").isNull()
+    deliveries = classified.groupBy("source_file").agg(
+        F.max("landed_at").alias("landed"), F.max(F.when(clean, F.col("hire_time"))).alias("latest")
+    )
+    # One row per source file of the batch.
+    before = Window.orderBy("landed", "source_file").rowsBetween(Window.unboundedPreceding, -1)
+    seen = F.greatest(F.max("latest").over(before), F.timestamp_micros(F.lit(latest).cast("bigint")))
+    marks = deliveries.select("source_file", (seen - F.expr(f"INTERVAL {delay}")).alias("watermark"))
+    hires = classified.where(clean).select(
+        "source_file", F.col("department_key").alias("department_id"), "hire_time", F.window("hire_time", "1 day").alias("window")
+    )
+    kept = hires.join(F.broadcast(marks), "source_file").where("watermark IS NULL OR window.end > watermark")
+    return kept.groupBy("department_id", utc_date(F.col("window.start")).alias("day")).agg(
+        F.count(F.lit(1)).alias("hires"), F.max("hire_time").alias("latest")
     )
-    return latest.select("department_id", "day", F.col("_last.hires").alias("hires"))
+
+
+def read_daily_hires(spark: SparkSession, path: str) -> DataFrame:
+    """Count per (department_id, day) from :func:`daily_hires_stream` output."""
+    counts = spark.read.schema(DAILY_SCHEMA).parquet(path)
+    return counts.groupBy("department_id", "day").agg(F.sum("hires").alias("hires"))

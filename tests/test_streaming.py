@@ -113,6 +113,30 @@ def test_daily_counts_drop_rows_behind_the_watermark(spark, scratch_dir):
     assert sum(expected.values()) < 8
 
 
+def test_daily_counts_do_not_depend_on_the_batches(spark, scratch_dir):
+    folder = f"{scratch_dir}/in"
+    os.makedirs(folder)
+    for seq, d in enumerate(DELIVERIES):
+        _write_delivery(spark, folder, seq, d)
+    for files in (2, 4):
+        out = f"{scratch_dir}/daily-{files}"
+        rows = streams.read_hire_rows(spark, folder, files_per_batch=files)
+        streams.daily_hires_stream(rows, HiringInputs(None, *_dims(spark)), out, f"{out}-checkpoint").awaitTermination()
+        got = {(r["department_id"], r["day"]): r["hires"] for r in streams.read_daily_hires(spark, out).collect()}
+        assert got == _expected_daily()
+
+
+def test_small_deliveries_share_a_batch(spark, scratch_dir):
+    folder = f"{scratch_dir}/in"
+    os.makedirs(folder)
+    for seq, d in enumerate(DELIVERIES):
+        _write_delivery(spark, folder, seq, d)
+    out = f"{scratch_dir}/rejects"
+    query = streams.reject_counts_stream(streams.read_hire_rows(spark, folder), HiringInputs(None, *_dims(spark)), out, f"{out}-checkpoint")
+    query.awaitTermination()
+    assert os.listdir(out) == ["version-000000000000"]
+
+
 def test_running_reports_equal_batch_reports(spark, scratch_dir):
     folder = f"{scratch_dir}/in"
     os.makedirs(folder)
