@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from strata.operators import setops
 from strata.operators.reports import above_group_mean, top_k
 from strata.operators.setops import copy_counts, distinct_difference, multiset_difference, union_all
 from strata.sources.csv import name_columns, rename_column
@@ -37,6 +38,16 @@ def test_distinct_difference_and_copies(spark):
     assert counts == {1: 2, 2: 1, None: 1}
 
 
+def test_large_tables_are_grouped_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(setops, "ROWS_PER_TASK", 10)
+    rows = spark.range(400).selectExpr("id % 200 AS k", "CAST(NULL AS string) AS v")
+    counted = copy_counts(rows, rows=400)
+    assert counted.rdd.getNumPartitions() == 41
+    assert {(r["k"], r["copies"]) for r in counted.collect()} == {(k, 2) for k in range(200)}
+    assert multiset_difference(rows, rows.distinct(), rows=600).count() == 200
+    assert setops.spread_by_key(rows, ["k"], 70) is rows
+
+
 def test_multiset_difference_counts_copies_and_nulls(spark):
     source = spark.createDataFrame([(1, None), (1, None), (2, "b")], "k int, v string")
     copy = spark.createDataFrame([(1, None), (3, "c")], "k int, v string")
