@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from strata.operators.classify import split
 from strata.operators.reports import QUARTERS
 from strata.operators.sampling import sample_per_group
-from strata.operators.setops import copy_counts, union_all
+from strata.operators.setops import copy_counts, spread_by_key, union_all
 from strata.plans.hiring import (
     DEFAULT_AS_OF,
     DEFAULT_YEAR,
@@ -212,10 +212,10 @@ def dedupe_landed_hires(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per landed line (source_file, line_number); re-ingested copies dropped.
 
     Rows sharing a line are identical, so dropping repeated rows is enough; that
-    is a hash aggregate, combined before the shuffle, without a sort.
+    is a hash aggregate without a sort.
     """
     hires = read_table(spark, base_dir, "hired_employees")
-    return hires.distinct().select(
+    return spread_by_key(hires, hires.columns, hires.count()).distinct().select(
         "source_file", "line_number", "id", "name", "datetime", "department_id", "job_id", "landed_at"
     )
 
