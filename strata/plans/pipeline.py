@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.calendar import in_year, utc_quarter, utc_year
 from strata.operators.lookup import key_stats, lookup
+from strata.operators.setops import spread_by_key
 from strata.plans.hiring import (
     CLASSIFIED_COLUMNS,
     DEFAULT_AS_OF,
@@ -296,7 +297,8 @@ def ingest_new_files(
     # A file may be listed with several modification times; its lines are taken once.
     wanted = candidates.select(F.col("file_path").alias("_file")).distinct()
     new_lines = lookup(lines, wanted, "source_file", "_file", stats, how="inner").drop("_file")
-    new_lines = new_lines.dropDuplicates(["source_file", "line_number"])
+    line = ["source_file", "line_number"]
+    new_lines = spread_by_key(new_lines, line, lines.count()).dropDuplicates(line)
     if done is not None:
         # A path delivered again with a new modification time may repeat
         # lines already landed.  Only then are the landed keys of those
