@@ -40,7 +40,7 @@ def test_distinct_difference_and_copies(spark):
 
 def test_large_tables_are_grouped_in_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(setops, "ROWS_PER_TASK", 10)
-    rows = spark.range(400).selectExpr("id % 200 AS k", "CAST(NULL AS string) AS v")
+    rows = spark.range(400).selectExpr("id % 200 AS k", "IF(id % 2 = 0, NULL, 'x') AS v")
     counted = copy_counts(rows, rows=400)
     assert counted.rdd.getNumPartitions() == 41
     assert {(r["k"], r["copies"]) for r in counted.collect()} == {(k, 2) for k in range(200)}
