@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -69,10 +70,13 @@ class WordTokenizer:
         self.older: dict[str, bytes] = {}
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.end = np.array([END_OF_DOCUMENT], self.dtype).tobytes()
+        normalizer = self.tokenizer.normalizer
+        self.ignores_case = normalizer is not None and normalizer.normalize_str(ascii_uppercase) == ascii_lowercase
+        self.added = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
 
     def ids(self, text: str | None) -> bytes:
         """The ids of a whole text in ``dtype``, with the end-of-document id."""
-        words = (text or "").replace("\n", " ").split(" ")
+        words = self._one_case(text or "").replace("\n", " ").split(" ")
         parts = list(map(self.known.get, words))
         if None in parts:
             if len(self.known) > CACHED_WORDS:  # words that do not come up again are forgotten
@@ -86,6 +90,13 @@ class WordTokenizer:
         parts.append(self.end)
         return b"".join(parts)
 
+    def _one_case(self, text: str) -> str:
+        """The text in lower case if that surely leaves its ids as they are, so that fewer words are new."""
+        if not self.ignores_case or not text.isascii():  # beyond ASCII, lower case can change how marks combine
+            return text
+        lower = text.lower()
+        return text if any(token in lower for token in self.added) else lower
+
     def _learn(self, words: list[str]) -> None:
         """Encode new words in one call and share the ids out by where each token starts."""
         found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
@@ -104,14 +115,17 @@ def word_ids(definition: str) -> WordTokenizer:
 
 
 def _directions() -> np.ndarray:
-    """A hashed vector of +1 and -1 for every 16-bit value."""
+    """A hashed vector of +1 and -1 for every 16-bit value, packed: 16 bits a dimension, 1 for +1 and 0 for -1."""
     h = np.arange(1 << 16, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    return np.stack([(h >> np.uint64(40 + i) & np.uint64(1)) for i in range(DIMENSIONS)], 1).astype(np.float32) * 2 - 1
+    return sum((h >> np.uint64(40 + i) & np.uint64(1)) << np.uint64(16 * i) for i in range(DIMENSIONS))
 
 
 def _cells(ids: np.ndarray, directions: np.ndarray) -> np.ndarray:
-    mean = directions[ids & 0xFFFF].mean(0)
+    # A sum of up to 65,535 packed vectors counts each dimension's +1 in its own 16 bits.
+    sums = np.add.reduceat(directions[ids & 0xFFFF], np.arange(0, len(ids), 0xFFFF))
+    plus = (sums[:, None] >> np.arange(0, 16 * DIMENSIONS, 16, dtype=np.uint64) & np.uint64(0xFFFF)).sum(0).astype(np.int64)
+    mean = (2 * plus - len(ids)).astype(np.float32) / np.float32(len(ids))
     return ((np.clip(mean, -0.5, 0.5) + 0.5) * ((1 << BITS) - 1)).astype(np.int64)
 
 

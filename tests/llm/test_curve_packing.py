@@ -5,9 +5,9 @@ from itertools import product
 import numpy as np
 from tokenizers import Tokenizer
 
-from strata.llm.curve_packing import hilbert_key, pack, word_tokenizer
+from strata.llm.curve_packing import WordTokenizer, hilbert_key, pack, word_tokenizer
 
-TEXTS = ["It's a   test.\nNew line\ttab", None, "", " ", "ÉCOLE école   x\x1cy <|endoftext|>z", "long words, " * 9000, "3.14 I'll don't 日本語"]
+TEXTS = ["It's a   test.\nNew line\ttab", None, "", " ", "ÉCOLE école   x\x1cy <|endoftext|>z", "long words, " * 9000, "3.14 I'll don't 日本語", "<|ENDOFTEXT|> Upper CASE"]
 
 
 def test_the_curve_visits_neighbours():
@@ -35,5 +35,11 @@ def test_pieces_hold_every_id_once(spark):
     assert sorted(ends) == list(range(len(ends))) and all(n == 2048 for s, n in ends.items() if s < len(ends) - 1)
 
 
+def test_a_word_in_any_case_is_learnt_once():
+    tokenizer = WordTokenizer(word_tokenizer())
+    assert tokenizer.ids("Word word") == tokenizer.ids("WORD wORD")
+    assert list(tokenizer.known) == ["word"]
+
+
 def test_no_documents(spark):
     assert pack(spark.createDataFrame([], "doc_id long, text string"), word_tokenizer()).count() == 0
